@@ -1,0 +1,35 @@
+"""Join helpers with a checked broadcast.
+
+A dimension is broadcast only after a bounded count proves it small; beyond
+the bound the join is left to Catalyst (sort-merge or shuffled hash join,
+with adaptive skew handling).  The count reads at most ``max_rows + 1`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension is copied to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Column | str | list,
+    how: str = "inner",
+    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``facts`` to ``dimension``, broadcasting the dimension when it is proven small.
+
+    ``max_rows=None`` skips the check and never hints a broadcast.
+    """
+    if max_rows is not None and fits_broadcast(dimension, max_rows):
+        dimension = F.broadcast(dimension)
+    return facts.join(dimension, on, how)
