@@ -15,6 +15,7 @@ from adrates.operators.quantiles import exact_quantiles
 from adrates.operators.sketches import approx_distinct, approx_quantiles
 from adrates.operators.topk import top_k, top_k_per_group
 from adrates.plans.common import events, placements, readable_times
+from adrates.plans.oracle_sql import day_of, ratio_pct, with_base
 
 QUANTILES = (0.5, 0.9, 0.99)
 OUTCOME_KEYS = ("ts", "p", "c", "imp", "uid", "userAgent", "eventCode")
@@ -163,3 +164,104 @@ def approx_unique_users_by_placement(spark: SparkSession, data_dir: str) -> Data
     rows = rows.filter((F.col("eventCode") == "impression") & F.col("p").isNotNull() & F.col("uid").isNotNull())
     est = approx_distinct(rows, ["p"], "uid")
     return est.select("p", F.col("estimate").cast("bigint").alias("users_estimate"))
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------
+
+
+def _nearest_rank(q: str) -> str:
+    return f"min(v) FILTER (WHERE rn >= greatest(1, ceil({q} * n)))"
+
+
+IMPRESSION_OUTCOMES_SQL = with_base(
+    "SELECT imp, impression_time, p, c, uid, userAgent, viewed, clicked, view_latency_ms FROM outcomes",
+    outcomes=True,
+)
+
+ORPHAN_EVENTS_SQL = with_base("""
+SELECT log_file, log_offset, imp, eventCode FROM events
+WHERE eventCode IN ('view', 'click', 'error') AND imp IS NOT NULL
+  AND imp NOT IN (SELECT imp FROM events WHERE eventCode = 'impression' AND imp IS NOT NULL)
+""")
+
+VIEW_LATENCY_QUANTILES_SQL = with_base(
+    f"""
+SELECT category, any_value(n) AS viewed_impressions,
+       {_nearest_rank('0.5')} AS p50_ms, {_nearest_rank('0.9')} AS p90_ms, {_nearest_rank('0.99')} AS p99_ms
+FROM (SELECT category, v, row_number() OVER (PARTITION BY category ORDER BY v) AS rn,
+             count(*) OVER (PARTITION BY category) AS n
+      FROM (SELECT pl.category, o.view_latency_ms AS v
+            FROM outcomes o JOIN placements pl ON o.p = pl.placement WHERE o.viewed))
+GROUP BY category
+""",
+    outcomes=True,
+)
+
+HEAVIEST_COOKIES_SQL = with_base(
+    """
+SELECT CAST(row_number() OVER (ORDER BY impressions DESC, uid) AS INTEGER) AS rank, uid, impressions,
+       impressions::DOUBLE / (SELECT count(*) FROM outcomes WHERE uid IS NOT NULL)::DOUBLE AS share
+FROM (SELECT uid, count(*) AS impressions FROM outcomes WHERE uid IS NOT NULL GROUP BY uid)
+QUALIFY rank <= 20
+""",
+    outcomes=True,
+)
+
+IMPRESSION_FREQUENCY_DISTRIBUTION_SQL = with_base(
+    f"""
+SELECT event_day, k, count(*) AS users
+FROM (SELECT {day_of('impression_ms')} AS event_day, uid, count(*) AS k
+      FROM outcomes WHERE uid IS NOT NULL GROUP BY ALL)
+GROUP BY ALL
+""",
+    outcomes=True,
+)
+
+VIEW_RATE_BY_IMPRESSION_FREQUENCY_SQL = with_base(
+    f"""
+SELECT ordinal, count(*) AS impressions, count(*) FILTER (WHERE viewed) AS viewed,
+       {ratio_pct('count(*) FILTER (WHERE viewed)', 'count(*)')} AS view_rate
+FROM (SELECT CASE WHEN rn >= 10 THEN '10+' ELSE CAST(rn AS VARCHAR) END AS ordinal, viewed
+      FROM (SELECT viewed, row_number() OVER (PARTITION BY uid, {day_of('impression_ms')}
+                                             ORDER BY impression_ms, imp) AS rn
+            FROM outcomes WHERE uid IS NOT NULL))
+GROUP BY ordinal
+""",
+    outcomes=True,
+)
+
+USER_SESSIONS_SQL = with_base(
+    """
+SELECT uid, epoch_ms(min(event_ms)) AS session_start, epoch_ms(max(event_ms)) AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE eventCode = 'impression') AS impressions
+FROM (SELECT *, sum(new_session) OVER (PARTITION BY uid ORDER BY event_ms ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT uid, event_ms, eventCode,
+                   CASE WHEN event_ms - lag(event_ms) OVER (PARTITION BY uid ORDER BY event_ms) <= 1800000
+                        THEN 0 ELSE 1 END AS new_session
+            FROM timed WHERE uid IS NOT NULL AND event_ms IS NOT NULL))
+GROUP BY uid, sid
+"""
+)
+
+PLACEMENT_TRAFFIC_ANOMALIES_SQL = with_base(
+    """
+SELECT h.p, epoch_ms(h.hour_ms) AS hour, h.impressions, s.mean, s.stddev
+FROM hourly h JOIN stats s USING (p)
+WHERE h.impressions > s.mean + 4.0 * s.stddev
+""",
+    outcomes=True,
+    ctes="""
+hourly AS (
+  SELECT p, impression_ms - impression_ms % 3600000 AS hour_ms, count(*) AS impressions
+  FROM outcomes
+  WHERE p IS NOT NULL AND impression_ms >= 1793577600000 AND impression_ms < 1794182400000
+  GROUP BY ALL
+),
+stats AS (
+  SELECT p, sum(impressions)::DOUBLE / 168.0 AS mean,
+         sqrt(greatest(0.0, sum(impressions * impressions)::DOUBLE / 168.0
+                            - (sum(impressions)::DOUBLE / 168.0) * (sum(impressions)::DOUBLE / 168.0))) AS stddev
+  FROM hourly GROUP BY p HAVING sum(impressions) >= 100
+)
+""",
+)

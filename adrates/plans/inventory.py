@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrates.functions.agents import matching_rule_labels, user_agent_label
-from adrates.functions.parsing import LOG_KEYS, STATUSES, server_of
+from adrates.functions.agents import DEFAULT_RULES, matching_rule_labels, user_agent_label
+from adrates.functions.parsing import STATUSES, server_of
 from adrates.operators.cleaning import SENTINELS
 from adrates.operators.joins import join_dimension
 from adrates.operators.parse import parse_log_lines, status_counts
@@ -227,4 +227,18 @@ SELECT placement, count(*) AS lines,
 FROM placements GROUP BY placement HAVING count(*) >= 2
 """)
 
+def _rules_list_sql() -> str:
+    arms = ", ".join(
+        f"CASE WHEN contains(userAgent, '{os}') AND contains(userAgent, '{br}') THEN '{os}/{br}' END"
+        for os, br in DEFAULT_RULES
+    )
+    return f"list_filter([{arms}], lambda x: x IS NOT NULL)"
+
+
+USER_AGENT_RULE_OVERLAPS_SQL = with_base(f"""
+SELECT userAgent, rules, rules[1] AS cleanUA, records
+FROM (SELECT userAgent, {_rules_list_sql()} AS rules, count(*) AS records FROM complete GROUP BY userAgent)
+WHERE len(rules) >= 2
+""")
+
 EVENT_CODE_COUNTS_SQL = with_base("SELECT eventCode, count(*) AS lines FROM events GROUP BY eventCode")

@@ -34,7 +34,7 @@ BASE_CTES = f"""
 stripped AS (
   SELECT *, CASE WHEN ends_with(log_line, chr(13)) THEN left(log_line, length(log_line) - 1)
                  ELSE log_line END AS l
-  FROM ad_log_lines
+  FROM {{source}}
 ),
 tokenised AS (
   SELECT *, rtrim(l, ',') AS body, string_split(rtrim(l, ','), ',') AS tokens FROM stripped
@@ -82,8 +82,51 @@ ewc AS (
 """
 
 
-def with_base(body: str) -> str:
-    return f"WITH {BASE_CTES.strip()}\n{body.strip()}\n"
+# Impressions with their first-impression fields and view/click outcomes.
+OUTCOME_CTES = """
+timed_rows AS (
+  SELECT * FROM timed WHERE event_ms IS NOT NULL AND imp IS NOT NULL
+),
+first_impression AS (
+  SELECT * FROM timed_rows WHERE eventCode = 'impression'
+  QUALIFY row_number() OVER (PARTITION BY imp ORDER BY event_ms, received_at, log_file, log_offset) = 1
+),
+imp_flags AS (
+  SELECT imp, bool_or(eventCode = 'view') AS viewed, bool_or(eventCode = 'click') AS clicked,
+         min(event_ms) FILTER (WHERE eventCode = 'view') AS first_view_ms
+  FROM timed_rows GROUP BY imp
+),
+outcomes AS (
+  SELECT f.imp, epoch_ms(f.event_ms) AS impression_time, f.p, f.c, f.uid, f.userAgent,
+         g.viewed, g.clicked, g.first_view_ms - f.event_ms AS view_latency_ms, f.event_ms AS impression_ms
+  FROM first_impression f JOIN imp_flags g USING (imp)
+)
+"""
+
+
+def with_base(body: str, source: str = "ad_log_lines", outcomes: bool = False, ctes: str = "") -> str:
+    """A full query: the shared CTEs over ``source`` (a table or subquery), any extra ``ctes``, then ``body``."""
+    all_ctes = BASE_CTES.replace("{source}", source).strip()
+    if outcomes:
+        all_ctes += ",\n" + OUTCOME_CTES.strip()
+    if ctes:
+        all_ctes += ",\n" + ctes.strip()
+    return f"WITH {all_ctes}\n{body.strip()}\n"
+
+
+def ratio_pct(part: str, whole: str) -> str:
+    """``100 * part / whole`` as a double, null when ``whole`` is zero."""
+    return f"CASE WHEN {whole} <> 0 THEN 100.0::DOUBLE * {part}::DOUBLE / {whole}::DOUBLE END"
+
+
+def day_of(ms: str) -> str:
+    return f"CAST(epoch_ms({ms}) AS DATE)"
+
+
+CREATIVE_MATCH = "regexp_full_match(c, '[0-9]{1,18}') AND TRY_CAST(c AS BIGINT) = cr.creative_id"
+
+# Lines counted once per (log_file, log_offset).
+DEDUPLICATED_LINES = "(SELECT DISTINCT ON (log_file, log_offset) * FROM ad_log_lines)"
 
 
 # Java-style "%.2f%%" of a double rate: shortest decimal form, then half-up to two places.

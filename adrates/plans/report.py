@@ -25,7 +25,7 @@ from adrates.operators.placements import join_category, parse_placement_lines, p
 from adrates.operators.quarantine import log_line_rejects
 from adrates.operators.report import with_label
 from adrates.plans.common import categorised_events, complete_records, readable_times
-from adrates.plans.oracle_sql import report_select, with_base
+from adrates.plans.oracle_sql import DEDUPLICATED_LINES, report_select, with_base
 from adrates.sources import sinks, tables
 
 # Legacy numeric code some servers send for a view.
@@ -150,6 +150,8 @@ VIEW_RATE_REPORT_BY_DAY_SQL = with_base(
                   keys="event_day")
 )
 
+VIEW_RATE_REPORT_DEDUPLICATED_SQL = with_base(report_select("ewc"), source=DEDUPLICATED_LINES)
+
 SEGMENT_COUNTS_SQL = with_base("""
 SELECT cleanUA, category,
        count(*) FILTER (WHERE eventCode = 'view') AS views,
