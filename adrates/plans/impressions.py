@@ -265,3 +265,55 @@ stats AS (
 )
 """,
 )
+
+
+def shrunk_placement_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per placement: impressions, viewed and the view rate shrunk toward a fitted beta prior."""
+    from adrates.operators.shrinkage import fit_beta_binomial, shrink_rates
+
+    outcomes_ = _outcomes(spark, data_dir).filter(F.col("p").isNotNull())
+    units = outcomes_.groupBy("p").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("viewed")).alias("k")
+    )
+    a, b = fit_beta_binomial(units)
+    shrunk = shrink_rates(units, a, b)
+    return shrunk.select(
+        "p", F.col("n").alias("impressions"), F.col("k").alias("viewed"), "smoothed_rate", "alpha", "beta"
+    )
+
+
+# Impressions before this instant train the view model; later ones are scored.
+MODEL_SPLIT = dt.datetime(2026, 11, 7, tzinfo=dt.timezone.utc)
+
+
+def view_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions with the view label and the model's raw features."""
+    from adrates.functions.agents import user_agent_label
+    from adrates.operators.creatives import join_creatives
+    from adrates.operators.placements import first_category
+    from adrates.sources import tables
+
+    imps = _outcomes(spark, data_dir)
+    cats = first_category(placements(spark, data_dir)).select(F.col("placement").alias("_placement"), "category")
+    with_cat = join_dimension(imps, cats, F.col("p") == F.col("_placement"), "left")
+    with_format = join_creatives(with_cat, tables.creatives(spark, data_dir), "left", ("ad_format",))
+    return with_format.select(
+        "imp",
+        "impression_ms",
+        F.col("viewed").cast("double").alias("label"),
+        "category",
+        user_agent_label("userAgent").alias("cleanUA"),
+        F.lower(F.col("ad_format")).alias("ad_format"),
+        F.floor(F.pmod(F.col("impression_ms"), F.lit(86_400_000)) / F.lit(3_600_000)).cast("int").alias("hour"),
+    )
+
+
+def view_probability_model(spark: SparkSession, data_dir: str, split: dt.datetime = MODEL_SPLIT) -> DataFrame:
+    """Train on impressions before ``split`` and score every later impression."""
+    from adrates.operators.view_model import fit_view_model, score, with_feature_columns
+
+    split_ms = int(split.timestamp() * 1000)
+    rows, feature_cols = with_feature_columns(view_model_features(spark, data_dir))
+    train = rows.filter(F.col("impression_ms") < split_ms)
+    model = fit_view_model(train, feature_cols)
+    return score(model, rows.filter(F.col("impression_ms") >= split_ms)).select("imp", "probability")
