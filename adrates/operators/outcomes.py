@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrates.functions.parsing import millis_to_timestamp
+from adrates.operators.topk import top_k_per_group
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -92,3 +93,25 @@ def sessions(timed_events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
         F.col("events").cast("bigint").alias("events"),
         F.col("impressions").cast("bigint").alias("impressions"),
     )
+
+
+def frequency_ordinal_counts(days: DataFrame, cap: int = 10) -> DataFrame:
+    """Impressions and viewed impressions by ordinal within each cookie's day.
+
+    ``days`` has ``uid, event_day, impression_ms, imp, viewed``.  Impressions
+    are numbered 1, 2, ... per cookie and day by time, then id; ordinals from
+    ``cap`` on share the label ``'<cap>+'``.  Only ordinals below ``cap`` are
+    ranked, through a per-group limit that keeps at most ``cap - 1`` rows per
+    cookie and day in each task; the tail counts are all impressions minus
+    the ranked ones, so no cookie's day is ever sorted in full.
+    """
+    ranked = top_k_per_group(days, ["uid", "event_day"], cap - 1, [F.col("impression_ms"), F.col("imp")], "ordinal")
+    tail = f"{cap}+"
+    viewed = F.col("viewed").cast("int")
+    every = days.select(F.lit(tail).alias("ordinal"), F.lit(1).alias("_n"), viewed.alias("_v"))
+    early = ranked.select(F.col("ordinal").cast("string").alias("ordinal"), F.lit(1).alias("_n"), viewed.alias("_v"))
+    not_tail = ranked.select(F.lit(tail).alias("ordinal"), F.lit(-1).alias("_n"), (-viewed).alias("_v"))
+    counts = every.unionByName(early).unionByName(not_tail).groupBy("ordinal").agg(
+        F.sum("_n").cast("bigint").alias("impressions"), F.sum("_v").cast("bigint").alias("viewed")
+    )
+    return counts.filter(F.col("impressions") > 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrates.functions.parsing import millis_to_timestamp, utc_day_of_millis
@@ -13,7 +13,7 @@ from adrates.operators import outcomes
 from adrates.operators.joins import join_dimension
 from adrates.operators.quantiles import exact_quantiles
 from adrates.operators.sketches import approx_distinct, approx_quantiles
-from adrates.operators.topk import top_k, top_k_per_group
+from adrates.operators.topk import top_k
 from adrates.plans.common import events, placements, readable_times
 from adrates.plans.oracle_sql import day_of, ratio_pct, with_base
 
@@ -97,24 +97,9 @@ def impression_frequency_distribution(spark: SparkSession, data_dir: str) -> Dat
 
 
 def view_rate_by_impression_frequency(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
-    """View rate by the impression's ordinal for its cookie that day (``'10+'`` from ten on).
-
-    Only ordinals below ``cap`` are ranked, through a per-group limit that
-    keeps at most ``cap - 1`` rows per cookie and day in each task; the
-    ``'10+'`` counts are all impressions minus the ranked ones, so no cookie's
-    day is sorted in full.
-    """
+    """View rate by the impression's ordinal for its cookie that day (``'10+'`` from ten on)."""
     days = _cookie_days(spark, data_dir).select("uid", "event_day", "impression_ms", "imp", "viewed")
-    ranked = top_k_per_group(days, ["uid", "event_day"], cap - 1, [F.col("impression_ms"), F.col("imp")], "ordinal")
-    tail = f"{cap}+"
-    viewed = F.col("viewed").cast("int")
-    every = days.select(F.lit(tail).alias("ordinal"), F.lit(1).alias("_n"), viewed.alias("_v"))
-    early = ranked.select(F.col("ordinal").cast("string").alias("ordinal"), F.lit(1).alias("_n"), viewed.alias("_v"))
-    not_tail = ranked.select(F.lit(tail).alias("ordinal"), F.lit(-1).alias("_n"), (-viewed).alias("_v"))
-    counts = every.unionByName(early).unionByName(not_tail).groupBy("ordinal").agg(
-        F.sum("_n").cast("bigint").alias("impressions"), F.sum("_v").cast("bigint").alias("viewed")
-    )
-    counts = counts.filter(F.col("impressions") > 0)
+    counts = outcomes.frequency_ordinal_counts(days, cap)
     return counts.select("ordinal", "impressions", "viewed", percent_of("viewed", "impressions").alias("view_rate"))
 
 
