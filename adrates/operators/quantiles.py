@@ -35,10 +35,32 @@ def _on_bucket(group: Sequence[str], prefix: str) -> Column:
     return cond
 
 
+def _target_rank(q: float, rule: str) -> Column:
+    """Rank to select out of ``_n`` values, with exact decimal arithmetic.
+
+    ``nearest``: ``ceil(q * n)``, the smallest value with at least a fraction q
+    at or below it.  ``closest``: the rank closest to ``q * n`` (halves up).
+    Both are clamped to ``[1, n]``.
+    """
+    qn = F.lit(Decimal(str(q))) * F.col("_n")
+    rank = F.ceil(qn) if rule == "nearest" else F.floor(qn + F.lit(Decimal("0.5")))
+    return F.least(F.col("_n"), F.greatest(F.lit(1), rank.cast("bigint")))
+
+
 def exact_quantiles(
-    df: DataFrame, group: Sequence[str], value: str, quantiles: Sequence[float], bits: int = 16
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    quantiles: Sequence[float],
+    bits: int = 16,
+    rule: str = "nearest",
 ) -> DataFrame:
-    """Per group: ``n`` and one column ``q0, q1, ...`` per quantile (null-free ``value`` rows only)."""
+    """Per group: ``n`` and one column ``q0, q1, ...`` per quantile (null-free ``value`` rows only).
+
+    ``rule`` picks the rank of each quantile; see :func:`_target_rank`.
+    """
+    if rule not in ("nearest", "closest"):
+        raise ValueError(f"unknown rank rule {rule!r}")
     group = list(group)
     rows = df.filter(F.col(value).isNotNull()).select(*group, F.col(value).cast("bigint").alias("_v"))
     rows = rows.withColumn("_bucket", F.shiftright("_v", bits))
@@ -47,14 +69,7 @@ def exact_quantiles(
     w = Window.partitionBy(*group).orderBy("_bucket")
     coarse = coarse.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     coarse = coarse.withColumn("_n", F.sum("_c").over(Window.partitionBy(*group)))
-    # Target ranks with exact decimal arithmetic: ceil(q * n), at least 1.
-    targets = [
-        F.struct(
-            F.lit(i).alias("_q"),
-            F.greatest(F.lit(1), F.ceil(F.lit(Decimal(str(q))) * F.col("_n")).cast("bigint")).alias("_rank"),
-        )
-        for i, q in enumerate(quantiles)
-    ]
+    targets = [F.struct(F.lit(i).alias("_q"), _target_rank(q, rule).alias("_rank")) for i, q in enumerate(quantiles)]
     ranked = coarse.select(*group, "_bucket", "_c", "_cum", "_n", F.inline(F.array(*targets)))
     hit = ranked.filter((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
     hit = hit.select(*group, "_bucket", "_q", "_n", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_within"))

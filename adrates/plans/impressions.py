@@ -12,7 +12,7 @@ from adrates.functions.rates import percent_of, share_of
 from adrates.operators import outcomes
 from adrates.operators.joins import join_dimension
 from adrates.operators.quantiles import exact_quantiles
-from adrates.operators.sketches import approx_distinct, approx_quantiles
+from adrates.operators.sketches import approx_distinct
 from adrates.operators.topk import top_k
 from adrates.plans.common import events, placements, readable_times
 from adrates.plans.oracle_sql import day_of, ratio_pct, with_base
@@ -65,14 +65,21 @@ def view_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_view_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same quantiles from a mergeable sketch, with rank error of at most 0.01% of n."""
-    q = approx_quantiles(_viewed_with_category(spark, data_dir), ["category"], "view_latency_ms", QUANTILES)
+    """Latency quantiles whose rank is within 1% of n of ``q * n``.
+
+    Sketches target rank ``ceil(q * n)``, which is more than 1% of n away from
+    ``q * n`` in groups under a hundred values; selecting the value of the rank
+    closest to ``q * n`` meets the bound whenever any rank can, and the
+    two-pass selection keeps memory bounded per group.
+    """
+    q = exact_quantiles(_viewed_with_category(spark, data_dir), ["category"], "view_latency_ms", QUANTILES,
+                        rule="closest")
     return q.select(
         "category",
         F.col("n").cast("bigint").alias("viewed_impressions"),
-        F.col("q0").cast("bigint").alias("p50_ms"),
-        F.col("q1").cast("bigint").alias("p90_ms"),
-        F.col("q2").cast("bigint").alias("p99_ms"),
+        F.col("q0").alias("p50_ms"),
+        F.col("q1").alias("p90_ms"),
+        F.col("q2").alias("p99_ms"),
     )
 
 

@@ -182,3 +182,13 @@ def test_beta_binomial_fit_is_a_maximum(spark):
         for db in (0.98, 1.0, 1.02):
             assert loglik(a * da, b * db) <= best + 1e-9
     assert 0.5 < a < 10 and 1 < b < 30
+
+
+def test_closest_rank_quantiles(spark):
+    rows = [("g", v) for v in range(1, 80)] + [("h", v) for v in (5, 1, 9, 7)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    out = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", (0.9, 0.5, 0.01), bits=3, rule="closest").collect()}
+    # 0.9 * 79 = 71.1 -> rank 71; 0.5 * 79 = 39.5 -> 40; 0.01 * 79 = 0.79 -> 1.
+    assert (out["g"]["q0"], out["g"]["q1"], out["g"]["q2"]) == (71, 40, 1)
+    # Sorted 1, 5, 7, 9: 0.9 * 4 = 3.6 -> rank 4; 0.5 * 4 = 2 -> rank 2; 0.04 -> rank 1.
+    assert (out["h"]["q0"], out["h"]["q1"], out["h"]["q2"]) == (9, 5, 1)
