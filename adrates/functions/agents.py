@@ -33,24 +33,36 @@ def rule_label(rule: tuple[str, str]) -> str:
     return f"{rule[0]}/{rule[1]}"
 
 
-def _matches(agent: Column, rule: tuple[str, str]) -> Column:
-    return agent.contains(rule[0]) & agent.contains(rule[1])
-
-
-def user_agent_label(agent: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
-    """Label of the first matching rule, else ``Other`` (also for a null agent)."""
-    agent = F.col(agent) if isinstance(agent, str) else agent
-    expr = None
-    for rule in rules:
-        cond = _matches(agent, rule)
-        expr = F.when(cond, F.lit(rule_label(rule))) if expr is None else expr.when(cond, F.lit(rule_label(rule)))
-    if expr is None:
+def _sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _match_sql(agent: str, rule: tuple[str, str]) -> str:
+    return f"contains({agent}, {_sql_string(rule[0])}) AND contains({agent}, {_sql_string(rule[1])})"
+
+
+def user_agent_label(agent: str, rules: Rules = DEFAULT_RULES) -> Column:
+    """Label of the first matching rule, else ``Other`` (also for a null agent).
+
+    The rules compile to one SQL ``CASE`` expression, built in a single call
+    whatever the number of rules.
+    """
+    if not rules:
         return F.lit(OTHER_LABEL)
-    return expr.otherwise(F.lit(OTHER_LABEL))
+    name = _sql_name(agent)
+    branches = " ".join(f"WHEN {_match_sql(name, r)} THEN {_sql_string(rule_label(r))}" for r in rules)
+    return F.expr(f"CASE {branches} ELSE {_sql_string(OTHER_LABEL)} END")
 
 
-def matching_rule_labels(agent: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
+def matching_rule_labels(agent: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Array of the labels of every matching rule, in rule order."""
-    agent = F.col(agent) if isinstance(agent, str) else agent
-    hits = [F.when(_matches(agent, rule), F.lit(rule_label(rule))) for rule in rules]
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+    if not rules:
+        return F.array().cast("array<string>")
+    name = _sql_name(agent)
+    hits = ", ".join(f"CASE WHEN {_match_sql(name, r)} THEN {_sql_string(rule_label(r))} END" for r in rules)
+    return F.expr(f"filter(array({hits}), x -> x IS NOT NULL)")

@@ -49,35 +49,55 @@ def line_body(line: Column | str) -> Column:
     return F.rtrim(strip_line_end(line), F.lit(","))
 
 
-def line_tokens(body: Column | str) -> Column:
-    """Comma-separated pieces of a body; empty pieces are kept."""
-    return F.split(_col(body), ",", -1)
+def marked_body(stripped: Column | str) -> Column:
+    """``","`` followed by the body of a line without its line end.
+
+    With the leading comma every piece, the first included, starts right
+    after a comma, so ``",k="`` finds exactly the pieces starting with ``k=``
+    (values cannot hold commas).
+    """
+    return F.concat(F.lit(","), F.rtrim(_col(stripped), F.lit(",")))
+
+
+# One piece holding "=" directly followed by a character other than "=":
+# leading non-"=" characters, one or more runs of "=" each followed by
+# non-"=" characters, then trailing "=".  Possessive quantifiers keep the match
+# linear in the line length, even on long junk lines.
+_GOOD_PIECE = "[^,=]*+(?:=++[^,=]++)++=*+"
+# A marked body all of whose pieces are good.
+GOOD_MARKED_BODY = r"\A(?:," + _GOOD_PIECE + r")++\z"
 
 
-def status_of(stripped: Column | str, tokens: Column | str) -> Column:
-    """Status from a line without its line end and its token array."""
-    stripped, tokens = _col(stripped), _col(tokens)
-    is_empty_body = (F.size(tokens) == 1) & (F.get(tokens, 0) == "")
-    bad_piece = F.exists(tokens, lambda t: ~t.rlike("=[^=]"))
+def status_of(stripped: Column | str, marked: Column | str) -> Column:
+    """Status from a line without its line end and its :func:`marked_body`.
+
+    A null line is malformed.
+    """
+    stripped, marked = _col(stripped), _col(marked)
     return (
         F.when(stripped == "", F.lit(STATUS_MALFORMED))
-        .when(is_empty_body, F.lit(STATUS_EMPTY))
-        .when(bad_piece, F.lit(STATUS_MALFORMED))
-        .otherwise(F.lit(STATUS_OK))
+        .when(marked == ",", F.lit(STATUS_EMPTY))
+        .when(marked.rlike(GOOD_MARKED_BODY), F.lit(STATUS_OK))
+        .otherwise(F.lit(STATUS_MALFORMED))
     )
 
 
 def line_status(line: Column | str) -> Column:
     """``ok``, ``empty`` or ``malformed`` for a raw log line."""
     stripped = strip_line_end(line)
-    return status_of(stripped, line_tokens(F.rtrim(stripped, F.lit(","))))
+    return status_of(stripped, marked_body(stripped))
 
 
-def key_value(tokens: Column, key: str) -> Column:
-    """Value of ``key`` in a token array: last ``key=`` piece, between its first two ``=``."""
-    prefix = key + "="
-    last = F.try_element_at(F.filter(tokens, lambda t: t.startswith(prefix)), F.lit(-1))
-    return F.split_part(last, F.lit("="), F.lit(2))
+def key_value(marked: Column | str, key: str) -> Column:
+    """Value of ``key`` in a :func:`marked_body`: last ``key=`` piece, between its first two ``=``.
+
+    Null when no piece starts with ``key=``.  Plain string functions only.
+    """
+    marked = _col(marked)
+    tag = f",{key}="
+    rest = F.substring_index(marked, tag, -1)
+    piece = F.substring_index(rest, ",", 1)
+    return F.when(marked.contains(tag), F.substring_index(piece, "=", 1))
 
 
 def is_epoch_ms(ts: Column | str) -> Column:

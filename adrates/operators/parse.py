@@ -1,10 +1,11 @@
 """Log-line parsing operators.
 
 ``parse_log_lines`` classifies every landed line and, for ``ok`` lines, projects
-the requested keys into string columns.  Each line is split once and its
-status and key values are computed once: both steps are emitted through a
-one-row generator (``inline``), which Catalyst does not inline into later
-filters and projections.
+the requested keys into string columns.  The status is one anchored regular
+expression and each key a few plain string functions, so the whole parse stays
+inside generated code.  The prepared line and the status are computed once:
+both steps are emitted through a one-row generator (``inline``), which
+Catalyst does not inline into later filters and projections.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from adrates.functions.parsing import (
     STATUS_OK,
     STATUSES,
     key_value,
-    line_tokens,
+    marked_body,
     status_of,
     strip_line_end,
 )
@@ -42,12 +43,12 @@ def parse_log_lines(
     split = F.struct(
         *[F.col(c) for c in carry],
         stripped.alias("_line"),
-        line_tokens(F.rtrim(stripped, F.lit(","))).alias("_tokens"),
+        marked_body(stripped).alias("_marked"),
     )
-    tokenised = lines.select(F.inline(F.array(split)))
-    statused = tokenised.select(*carry, "_tokens", status_of("_line", "_tokens").alias("status"))
+    prepared = lines.select(F.inline(F.array(split)))
+    statused = prepared.select(*carry, "_marked", status_of("_line", "_marked").alias("status"))
     ok = F.col("status") == STATUS_OK
-    values = [F.when(ok, key_value(F.col("_tokens"), k)).alias(k) for k in keys]
+    values = [F.when(ok, key_value("_marked", k)).alias(k) for k in keys]
     # A second generator keeps later filters on status and keys from being
     # pushed below it, where they would repeat the status and key expressions.
     row = F.struct(*[F.col(c) for c in carry], F.col("status"), *values)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adrates.functions.parsing import millis_to_timestamp, utc_day_of_millis
@@ -136,16 +136,20 @@ def placement_traffic_anomalies(
     rows = rows.filter((F.col("impression_ms") >= start_ms) & (F.col("impression_ms") < end_ms))
     hour_ms = F.col("impression_ms") - F.pmod(F.col("impression_ms"), F.lit(3_600_000))
     hourly = rows.groupBy("p", hour_ms.alias("_hour_ms")).agg(F.count(F.lit(1)).alias("impressions"))
-    stats = hourly.groupBy("p").agg(
-        F.sum("impressions").alias("_total"), F.sum(F.col("impressions") * F.col("impressions")).alias("_sq")
+    # Per-placement totals over its hourly rows (at most one per hour of the
+    # week, however hot the placement), without a second scan or a join.
+    per_p = Window.partitionBy("p")
+    stats = hourly.select(
+        "p", "_hour_ms", "impressions",
+        F.sum("impressions").over(per_p).alias("_total"),
+        F.sum(F.col("impressions") * F.col("impressions")).over(per_p).alias("_sq"),
     ).filter(F.col("_total") >= min_impressions)
     mean = F.col("_total") / F.lit(float(hours))
-    stats = stats.select(
-        F.col("p").alias("_p"),
+    joined = stats.select(
+        "p", "_hour_ms", "impressions",
         mean.alias("mean"),
         F.sqrt(F.greatest(F.lit(0.0), F.col("_sq") / F.lit(float(hours)) - mean * mean)).alias("stddev"),
     )
-    joined = join_dimension(hourly, stats, F.col("p") == F.col("_p"), "inner")
     spikes = joined.filter(F.col("impressions") > F.col("mean") + F.lit(sigmas) * F.col("stddev"))
     return spikes.select("p", millis_to_timestamp("_hour_ms").alias("hour"), "impressions", "mean", "stddev")
 
@@ -262,11 +266,16 @@ stats AS (
 def shrunk_placement_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per placement: impressions, viewed and the view rate shrunk toward a fitted beta prior."""
     from adrates.operators.shrinkage import fit_beta_binomial, shrink_rates
+    from adrates.workspace import checkpoint_root
 
     outcomes_ = _outcomes(spark, data_dir).filter(F.col("p").isNotNull())
     units = outcomes_.groupBy("p").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("viewed")).alias("k")
     )
+    # The fit and the output both read the per-placement counts: write them
+    # once to the checkpoint folder instead of recomputing the outcomes.
+    checkpoint_root(spark)
+    units = units.checkpoint(eager=True)
     a, b = fit_beta_binomial(units)
     shrunk = shrink_rates(units, a, b)
     return shrunk.select(

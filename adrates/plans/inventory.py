@@ -147,7 +147,9 @@ def approx_top_user_agents(spark: SparkSession, data_dir: str, min_share: float
 def sample_log_lines_per_server(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                                 seed: int = 20261102) -> DataFrame:
     """A reproducible Bernoulli sample of landed lines, each row decided independently."""
-    lines = tables.ad_log_lines(spark, data_dir)
+    # Read as stored: the sample decides rows per scan split, so it stays the
+    # same for the same files whatever the session's core count.
+    lines = tables.ad_log_lines(spark, data_dir, spread=False)
     sampled = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
     return sampled.select(server_of("log_file").alias("server"), "log_file", "log_offset", "log_line", "received_at")
 
