@@ -192,3 +192,22 @@ def test_closest_rank_quantiles(spark):
     assert (out["g"]["q0"], out["g"]["q1"], out["g"]["q2"]) == (71, 40, 1)
     # Sorted 1, 5, 7, 9: 0.9 * 4 = 3.6 -> rank 4; 0.5 * 4 = 2 -> rank 2; 0.04 -> rank 1.
     assert (out["h"]["q0"], out["h"]["q1"], out["h"]["q2"]) == (9, 5, 1)
+
+
+def test_quarantine_splits_by_first_failing_check(spark):
+    from adrates.operators.quarantine import quarantine
+
+    rows = [("a", 1), ("b", None), (None, 2), (None, None), ("e", -3)]
+    df = spark.createDataFrame(rows, "k string, n long")
+    checks = [("no key", F.col("k").isNull()), ("no count", F.col("n").isNull()), ("negative", F.col("n") < 0)]
+    kept, rejects = quarantine(df, "count", checks)
+    assert sorted(map(tuple, kept.collect())) == [("a", 1)]
+    got = sorted((r["stage"], r["reason"], r["record"]) for r in rejects.collect())
+    assert got == sorted([
+        ("count", "no count", '{"k":"b"}'),
+        ("count", "no key", '{"n":2}'),
+        ("count", "no key", "{}"),
+        ("count", "negative", '{"k":"e","n":-3}'),
+    ])
+    # Kept and rejected rows add up to the input, each row once.
+    assert kept.count() + rejects.count() == df.count()
