@@ -36,3 +36,26 @@ def share_of(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double; null when ``whole`` is zero or null."""
     whole = _col(whole)
     return _col(part).cast("double") / F.when(whole != 0, whole.cast("double"))
+
+
+# Normal quantile for a two-sided 95% interval.
+Z_95 = 1.959963984540054
+
+
+def wilson_interval(successes: Column | str, trials: Column | str, z: float = Z_95) -> tuple[Column, Column]:
+    """Lower and upper bound of the Wilson score interval of ``successes / trials``.
+
+    Both are fractions in ``[0, 1]`` around the observed rate; null when
+    ``trials`` is zero or null.
+    """
+    n = F.when(_col(trials) > 0, _col(trials).cast("double"))
+    p = _col(successes).cast("double") / n
+    z2 = F.lit(z * z)
+    centre = (p + z2 / (2 * n)) / (1 + z2 / n)
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+    # The interval always holds the observed rate; least/greatest keep rounding
+    # at p = 0 or p = 1 from putting it just outside.
+    # greatest and least skip nulls, so a null rate is kept null explicitly.
+    low = F.when(p.isNotNull(), F.greatest(F.lit(0.0), F.least(p, centre - half)))
+    high = F.when(p.isNotNull(), F.least(F.lit(1.0), F.greatest(p, centre + half)))
+    return low, high

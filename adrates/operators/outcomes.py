@@ -25,6 +25,8 @@ def impression_outcomes(timed_events: DataFrame) -> DataFrame:
     offset) gives ``p, c, uid, userAgent, impression_time``; ``viewed`` and
     ``clicked`` tell whether any view or click row shares the id, and
     ``view_latency_ms`` is the earliest view time minus the impression time.
+    ``impression_ms`` and ``impression_log_file`` are the event time and file
+    of that first impression row.
     """
     is_imp = F.col("eventCode") == "impression"
     first = F.struct("event_ms", "received_at", "log_file", "log_offset", "p", "c", "uid", "userAgent")
@@ -45,6 +47,7 @@ def impression_outcomes(timed_events: DataFrame) -> DataFrame:
         "clicked",
         (F.col("_first_view_ms") - F.col("_first.event_ms")).alias("view_latency_ms"),
         F.col("_first.event_ms").alias("impression_ms"),
+        F.col("_first.log_file").alias("impression_log_file"),
     )
 
 

@@ -7,15 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adrates.functions.parsing import millis_to_timestamp, utc_day_of_millis
-from adrates.functions.rates import percent_of, share_of
+from adrates.functions.agents import user_agent_label
+from adrates.functions.parsing import millis_to_timestamp, server_of, utc_day_of_millis
+from adrates.functions.rates import Z_95, percent_of, share_of, wilson_interval
 from adrates.operators import outcomes
 from adrates.operators.joins import join_dimension
 from adrates.operators.quantiles import exact_quantiles
 from adrates.operators.sketches import approx_distinct
 from adrates.operators.topk import top_k
 from adrates.plans.common import events, placements, readable_times
-from adrates.plans.oracle_sql import day_of, ratio_pct, with_base
+from adrates.plans.oracle_sql import LABEL_SQL, day_of, ratio_pct, with_base
 
 QUANTILES = (0.5, 0.9, 0.99)
 OUTCOME_KEYS = ("ts", "p", "c", "imp", "uid", "userAgent", "eventCode")
@@ -37,7 +38,7 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per impression: first-impression fields, viewed, clicked and view latency."""
-    return _outcomes(spark, data_dir).drop("impression_ms")
+    return _outcomes(spark, data_dir).drop("impression_ms", "impression_log_file")
 
 
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,13 +284,67 @@ def shrunk_placement_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def view_rate_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of impressions viewed per label and category, with its 95% Wilson interval.
+
+    Counts impressions (one per impression id) and those with a view, so the
+    rate is a proper binomial share; thin segments get wide intervals and are
+    not over-read.
+    """
+    imps = _outcomes(spark, data_dir).filter(F.col("p").isNotNull())
+    dim = placements(spark, data_dir).select(F.col("placement").alias("_placement"), "category")
+    joined = join_dimension(imps.withColumn("cleanUA", user_agent_label("userAgent")), dim,
+                            F.col("p") == F.col("_placement"), "inner")
+    counts = joined.groupBy("cleanUA", "category").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("viewed")).alias("viewed")
+    )
+    low, high = wilson_interval("viewed", "impressions")
+    return counts.select(
+        "cleanUA", "category", "impressions", "viewed",
+        share_of("viewed", "impressions").alias("view_rate"), low.alias("rate_low"), high.alias("rate_high"),
+    )
+
+
+def view_latency_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank p50 and p90 of impression-to-view latency per ad server.
+
+    The server is the one that logged the impression.  A server whose views
+    arrive late or whose clock is off stands out against the others.
+    """
+    viewed = _outcomes(spark, data_dir).filter(F.col("viewed"))
+    rows = viewed.select(server_of("impression_log_file").alias("server"), "view_latency_ms")
+    q = exact_quantiles(rows, ["server"], "view_latency_ms", (0.5, 0.9))
+    return q.select(
+        "server",
+        F.col("n").cast("bigint").alias("viewed_impressions"),
+        F.col("q0").alias("p50_ms"),
+        F.col("q1").alias("p90_ms"),
+    )
+
+
+# Impressions of one creative per cookie and UTC day above which delivery broke its cap.
+FREQUENCY_CAP = 10
+
+
+def creative_frequency_breaches(spark: SparkSession, data_dir: str, cap: int = FREQUENCY_CAP) -> DataFrame:
+    """Cookie, creative and UTC day triples served more than ``cap`` impressions.
+
+    One aggregation with partial combine over impressions (one per impression
+    id), so a crawler cookie costs a few partial rows per task.
+    """
+    imps = _outcomes(spark, data_dir).filter(F.col("uid").isNotNull() & F.col("c").isNotNull())
+    daily = imps.groupBy(utc_day_of_millis("impression_ms").alias("event_day"), "uid", "c").agg(
+        F.count(F.lit(1)).alias("impressions")
+    )
+    return daily.filter(F.col("impressions") > cap)
+
+
 # Impressions before this instant train the view model; later ones are scored.
 MODEL_SPLIT = dt.datetime(2026, 11, 7, tzinfo=dt.timezone.utc)
 
 
 def view_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions with the view label and the model's raw features."""
-    from adrates.functions.agents import user_agent_label
     from adrates.operators.creatives import join_creatives
     from adrates.operators.placements import first_category
     from adrates.sources import tables
@@ -318,3 +373,50 @@ def view_probability_model(spark: SparkSession, data_dir: str, split: dt.datetim
     train = rows.filter(F.col("impression_ms") < split_ms)
     model = fit_view_model(train, feature_cols)
     return score(model, rows.filter(F.col("impression_ms") >= split_ms)).select("imp", "probability")
+
+
+# Wilson bounds in SQL over columns ``k`` (viewed) and ``n`` (impressions).
+def _wilson_sql(sign: str) -> str:
+    z = repr(Z_95)
+    n = "n::DOUBLE"
+    p = f"(k::DOUBLE / {n})"
+    centre = f"(({p} + {z} * {z} / (2 * {n})) / (1 + {z} * {z} / {n}))"
+    half = f"({z} * sqrt({p} * (1 - {p}) / {n} + {z} * {z} / (4 * {n} * {n})) / (1 + {z} * {z} / {n}))"
+    bound = f"{centre} {sign} {half}"
+    return f"greatest(0.0, least({p}, {bound}))" if sign == "-" else f"least(1.0, greatest({p}, {bound}))"
+
+
+VIEW_RATE_CONFIDENCE_INTERVALS_SQL = with_base(
+    f"""
+SELECT cleanUA, category, n AS impressions, k AS viewed, k::DOUBLE / n::DOUBLE AS view_rate,
+       {_wilson_sql('-')} AS rate_low, {_wilson_sql('+')} AS rate_high
+FROM (SELECT {LABEL_SQL} AS cleanUA, pl.category, count(*) AS n, count(*) FILTER (WHERE o.viewed) AS k
+      FROM outcomes o JOIN placements pl ON o.p = pl.placement
+      GROUP BY ALL)
+""",
+    outcomes=True,
+)
+
+VIEW_LATENCY_BY_SERVER_SQL = with_base(
+    f"""
+SELECT server, any_value(n) AS viewed_impressions, {_nearest_rank('0.5')} AS p50_ms, {_nearest_rank('0.9')} AS p90_ms
+FROM (SELECT server, v, row_number() OVER (PARTITION BY server ORDER BY v) AS rn,
+             count(*) OVER (PARTITION BY server) AS n
+      FROM (SELECT CASE WHEN contains(impression_log_file, 'logs/')
+                        THEN regexp_extract(impression_log_file, 'logs/([^/]*)', 1) END AS server,
+                   view_latency_ms AS v
+            FROM outcomes WHERE viewed))
+GROUP BY server
+""",
+    outcomes=True,
+)
+
+CREATIVE_FREQUENCY_BREACHES_SQL = with_base(
+    f"""
+SELECT {day_of('impression_ms')} AS event_day, uid, c, count(*) AS impressions
+FROM outcomes WHERE uid IS NOT NULL AND c IS NOT NULL
+GROUP BY ALL
+HAVING count(*) > {FREQUENCY_CAP}
+""",
+    outcomes=True,
+)

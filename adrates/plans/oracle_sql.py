@@ -98,7 +98,8 @@ imp_flags AS (
 ),
 outcomes AS (
   SELECT f.imp, epoch_ms(f.event_ms) AS impression_time, f.p, f.c, f.uid, f.userAgent,
-         g.viewed, g.clicked, g.first_view_ms - f.event_ms AS view_latency_ms, f.event_ms AS impression_ms
+         g.viewed, g.clicked, g.first_view_ms - f.event_ms AS view_latency_ms, f.event_ms AS impression_ms,
+         f.log_file AS impression_log_file
   FROM first_impression f JOIN imp_flags g USING (imp)
 )
 """

@@ -152,3 +152,21 @@ def test_flagship_plan_shape(spark, data_dir):
     assert "BroadcastHashJoin" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "ReadSchema: struct<log_line:string>" in plan
+
+
+def test_confidence_intervals_hold_their_rate(spark, data_dir):
+    rows = impressions.view_rate_confidence_intervals(spark, data_dir).collect()
+    assert rows
+    for r in rows:
+        assert 0 <= r["viewed"] <= r["impressions"]
+        assert 0.0 <= r["rate_low"] <= r["view_rate"] <= r["rate_high"] <= 1.0
+
+
+def test_frequency_breaches_match_sql_where_there_are_some(spark, data_root):
+    from tests.conftest import assert_same_rows, duckdb_for
+
+    big = f"{data_root}/sf0.1"
+    actual = impressions.creative_frequency_breaches(spark, big).collect()
+    assert actual
+    expected = duckdb_for(big).execute(impressions.CREATIVE_FREQUENCY_BREACHES_SQL).fetchall()
+    assert_same_rows(actual, expected, "creative_frequency_breaches on sf0.1")

@@ -211,3 +211,23 @@ def test_quarantine_splits_by_first_failing_check(spark):
     ])
     # Kept and rejected rows add up to the input, each row once.
     assert kept.count() + rejects.count() == df.count()
+
+
+def test_wilson_interval_by_hand(spark):
+    from adrates.functions.rates import Z_95, wilson_interval
+
+    rows = [(0, 10), (5, 10), (10, 10), (1, 1), (3, 0), (None, 4)]
+    df = spark.createDataFrame(rows, "k long, n long")
+    low, high = wilson_interval("k", "n")
+    got = df.select("k", "n", low.alias("lo"), high.alias("hi")).collect()
+    for r in got:
+        k, n = r["k"], r["n"]
+        if not n or k is None:
+            assert r["lo"] is None and r["hi"] is None
+            continue
+        p, z2 = k / n, Z_95 * Z_95
+        centre = (p + z2 / (2 * n)) / (1 + z2 / n)
+        half = Z_95 * math.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+        assert math.isclose(r["lo"], max(0.0, min(p, centre - half)), abs_tol=1e-12)
+        assert math.isclose(r["hi"], min(1.0, max(p, centre + half)), abs_tol=1e-12)
+        assert r["lo"] <= p <= r["hi"]
