@@ -17,6 +17,7 @@ from adrates.operators.sketches import approx_distinct
 from adrates.operators.topk import top_k
 from adrates.plans.common import events, placements, readable_times
 from adrates.plans.oracle_sql import LABEL_SQL, day_of, ratio_pct, with_base
+from adrates.workspace import checkpoint_root
 
 QUANTILES = (0.5, 0.9, 0.99)
 OUTCOME_KEYS = ("ts", "p", "c", "imp", "uid", "userAgent", "eventCode")
@@ -88,9 +89,13 @@ def heaviest_cookies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     """The ``k`` cookies with most impressions and their share of all cookie impressions."""
     with_uid = _outcomes(spark, data_dir).filter(F.col("uid").isNotNull())
     per_uid = with_uid.groupBy("uid").agg(F.count(F.lit(1)).alias("impressions"))
-    total = with_uid.agg(F.count(F.lit(1)).alias("n"))
+    # The top k and the total both read the per-cookie counts: write them once
+    # so the log is parsed once; only the total reaches the driver.
+    checkpoint_root(spark)
+    per_uid = per_uid.checkpoint(eager=True)
+    total = per_uid.agg(F.sum("impressions").alias("n")).first()["n"]
     top = top_k(per_uid, k, [F.col("impressions").desc(), F.col("uid").asc()])
-    return top.select("rank", "uid", "impressions", share_of("impressions", total.scalar()).alias("share"))
+    return top.select("rank", "uid", "impressions", share_of("impressions", F.lit(total)).alias("share"))
 
 
 def _cookie_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +112,10 @@ def impression_frequency_distribution(spark: SparkSession, data_dir: str) -> Dat
 def view_rate_by_impression_frequency(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
     """View rate by the impression's ordinal for its cookie that day (``'10+'`` from ten on)."""
     days = _cookie_days(spark, data_dir).select("uid", "event_day", "impression_ms", "imp", "viewed")
+    # The ordinal counts read the impressions twice (all of them, and the first
+    # few per cookie and day): write the narrow table once instead of parsing twice.
+    checkpoint_root(spark)
+    days = days.checkpoint(eager=True)
     counts = outcomes.frequency_ordinal_counts(days, cap)
     return counts.select("ordinal", "impressions", "viewed", percent_of("viewed", "impressions").alias("view_rate"))
 
@@ -267,7 +276,6 @@ stats AS (
 def shrunk_placement_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per placement: impressions, viewed and the view rate shrunk toward a fitted beta prior."""
     from adrates.operators.shrinkage import fit_beta_binomial, shrink_rates
-    from adrates.workspace import checkpoint_root
 
     outcomes_ = _outcomes(spark, data_dir).filter(F.col("p").isNotNull())
     units = outcomes_.groupBy("p").agg(
