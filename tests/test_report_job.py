@@ -100,3 +100,27 @@ def test_fused_equals_two_branch(spark, golden_files):
 def test_sentinels_remove_placeholder_agent(spark, golden_files):
     rows = fused_report(_golden_events(spark, golden_files, ("", "-"))).collect()
     assert ("Other", "News", 1, 1, "100.00%") not in [tuple(r) for r in rows]
+
+
+def test_empty_log_gives_empty_report(spark, scratch_dir):
+    lines = spark.createDataFrame([], "log_file string, log_offset long, log_line string")
+    placements = spark.createDataFrame([(1, "7,News")], "line_no long, line string")
+    written = run_view_rate_report(
+        spark, lines, placements, f"{scratch_dir}/report", f"{scratch_dir}/log_rejects",
+        f"{scratch_dir}/placement_rejects",
+    )
+    assert written.count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/log_rejects").count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/placement_rejects").count() == 0
+
+
+def test_spread_only_under_split_scans(spark, scratch_dir):
+    from adrates.sources.tables import spread_over_cores
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 1000, numPartitions=1)
+    spread = spread_over_cores(few)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_over_cores(many) is many
