@@ -53,11 +53,23 @@ def categorised_events(
 ) -> DataFrame:
     """Complete, labelled records joined to their placement categories.
 
-    Parses only ``p, userAgent, eventCode`` plus ``extra_keys``.
+    Parses only ``p, userAgent, eventCode`` plus ``extra_keys``.  With
+    ``deduplicate`` each landed ``(log_file, log_offset)`` counts once.  Rows
+    sharing the pair are identical copies, so they parse and label alike:
+    copies are dropped after labelling, which shuffles the narrow labelled
+    records instead of the raw lines, and before the category join, which may
+    repeat a record once per category line.
     """
     keys = [k for k in LOG_KEYS if k in set(REPORT_FIELDS) | set(extra_keys)]
-    records = complete_records(events(spark, data_dir, keys, carry, deduplicate), sentinels)
-    return join_category(with_label(records), placements(spark, data_dir))
+    if not deduplicate:
+        records = with_label(complete_records(events(spark, data_dir, keys, carry), sentinels))
+        return join_category(records, placements(spark, data_dir))
+    pair = list(PROVENANCE)
+    kept = list(dict.fromkeys([*pair, *carry]))
+    labelled = with_label(complete_records(events(spark, data_dir, keys, kept), sentinels))
+    once = labelled.dropDuplicates(pair)
+    dropped = [c for c in pair if c not in carry]
+    return join_category(once.drop(*dropped), placements(spark, data_dir))
 
 
 def labelled_records(spark: SparkSession, data_dir: str, extra_keys: Sequence[str] = (),
