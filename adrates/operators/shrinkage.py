@@ -8,7 +8,7 @@ do not depend on a, b), and each rate is shrunk to ``(k + a) / (n + a + b)``.
 The fit is Newton's method on ``(log a, log b)``.  Units are first collapsed to
 distinct ``(n, k)`` pairs with a weight, and that table is checkpointed; each
 iteration is one Spark aggregation returning the log-likelihood, gradient and
-Hessian, so only six numbers per step reach the driver.  The special
+Hessian, so only six numbers per step reach the Spark driver.  The special
 functions are evaluated with numpy inside each task (``mapInPandas``), and the
 partial sums of the partitions are added by Spark.
 """

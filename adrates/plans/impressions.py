@@ -90,7 +90,7 @@ def heaviest_cookies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     with_uid = _outcomes(spark, data_dir).filter(F.col("uid").isNotNull())
     per_uid = with_uid.groupBy("uid").agg(F.count(F.lit(1)).alias("impressions"))
     # The top k and the total both read the per-cookie counts: write them once
-    # so the log is parsed once; only the total reaches the driver.
+    # so the log is parsed once; only the total reaches the Spark driver.
     checkpoint_root(spark)
     per_uid = per_uid.checkpoint(eager=True)
     total = per_uid.agg(F.sum("impressions").alias("n")).first()["n"]
