@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adrates.llm.decontamination import benchmark_overlap
+from adrates.llm.exact_search import exact_top_k
 from adrates.llm.near_duplicates import near_duplicates
 from adrates.llm.tables import read_table
 from adrates.llm.token_blocks import documents_of, write_token_blocks
@@ -28,3 +31,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 hundredths of their five-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def benchmark_overlap_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold benchmark text, how much of it, and from which items."""
+    found = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows of highest inner product for every fiftieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return exact_top_k(vectors, vectors.filter("id % 50 = 0"), k=5)
