@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from adrates.llm.decontamination import benchmark_overlap
 from adrates.llm.exact_search import exact_top_k
 from adrates.llm.near_duplicates import near_duplicates
+from adrates.llm.quality import quality_scores
 from adrates.llm.tables import read_table
 from adrates.llm.token_blocks import documents_of, write_token_blocks
 from adrates.llm.token_counts import token_counts
 from adrates.llm.tokenizer import tokenizer_path
+from adrates.llm.toxicity import toxicity_scores, train_toxicity
 
 BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
@@ -44,3 +46,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rows of highest inner product for every fiftieth embedding."""
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return exact_top_k(vectors, vectors.filter("id % 50 = 0"), k=5)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores learned from four fifths of the labels; the rest is held out for measuring."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    scores = toxicity_scores(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned without labels."""
+    scores = quality_scores(read_table(spark, data_dir, "documents"))
+    return scores.select("row.doc_id", "score", "posterior", (F.col("score") >= 0.5).alias("accepted"))
