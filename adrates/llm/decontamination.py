@@ -91,7 +91,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str]
     n_sets = max(1, math.ceil(size / SET_BYTES))
     dealt = items.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(n_sets)))
     fields = "n_words long, spans array<long>, items array<string>"
-    row = F.struct(*keep).alias("row")
+    row = F.struct(*(F.col(f"`{k}`") for k in keep)).alias("row")
     out = docs.select(row, "text")
     columns = ["row"]
     for part in range(n_sets):

@@ -28,6 +28,7 @@ from adrates.llm.words import hash_words, texts_of
 TRAINING_ROWS = 4000
 TRAINING_BYTES = 1 << 16
 BUCKETS = 1 << 14
+ACCEPTED_SCORE = 0.7
 SMOOTHING_BYTES = 64  # pulls very short texts towards the average
 
 _CLASS = {
@@ -88,17 +89,21 @@ def votes(column: pa.Array) -> np.ndarray:
 def fit_labellers(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation: each pattern's probability of being good, and each labeller's rate of speaking up by class.
 
-    It starts from texts that nobody calls junk being good, which also fixes
-    which class is which.
+    There is a class of good texts, where votes are errors, and one kind of
+    junk for each labeller to start from, since junk of one kind is often
+    missed by the labellers for others.
     """
-    good = np.where(patterns.any(axis=1), 0.05, 0.95)
+    fired = patterns.sum(axis=1)
+    classes = np.vstack([fired == 0, patterns.T / np.maximum(1, fired)]) * 0.9
+    classes += 0.1 / len(classes)
     for _ in range(steps):
-        weights = np.stack([1 - good, good]) * counts
-        size = weights.sum(axis=1)
-        rates = (weights @ patterns + 0.5) / (size[:, None] + 1)
-        logs = np.log(rates) @ patterns.T + np.log(1 - rates) @ (1 - patterns).T + np.log((size + 1) / (size.sum() + 2))[:, None]
-        good = sigmoid(logs[1] - logs[0])
-    return good, rates
+        weights = classes * counts
+        size = weights.sum(axis=1, keepdims=True)
+        rates = (weights @ patterns + 0.5) / (size + 1)
+        logs = np.log(rates) @ patterns.T + np.log(1 - rates) @ (1 - patterns).T + np.log(size + 1)
+        classes = np.exp(logs - logs.max(axis=0))
+        classes /= classes.sum(axis=0)
+    return classes[0], rates
 
 
 def hashed_trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +116,8 @@ def hashed_trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_scorer(column: pa.Array, good: np.ndarray, steps: int = 300) -> np.ndarray:
     """Weights of the trigrams, of repeated words and the intercept, by gradient steps on the posterior labels."""
+    if not len(column):
+        return np.zeros(BUCKETS + 2)
     buckets, offsets = hashed_trigrams(column)
     sizes = np.diff(offsets)
     keys, n = np.unique(np.repeat(np.arange(len(sizes)) * BUCKETS, sizes) + buckets, return_counts=True)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrates.llm.chat_perspectives import chat_perspectives
 from adrates.llm.decontamination import benchmark_overlap
 from adrates.llm.exact_search import exact_top_k
+from adrates.llm.mixing import mixture
 from adrates.llm.near_duplicates import near_duplicates
-from adrates.llm.quality import quality_scores
+from adrates.llm.quality import ACCEPTED_SCORE, quality_scores
+from adrates.llm.secret_scan import BASE_KINDS, secret_spans, spans_text
 from adrates.llm.tables import read_table
 from adrates.llm.token_blocks import documents_of, write_token_blocks
 from adrates.llm.token_counts import token_counts
@@ -60,4 +63,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents, learned without labels."""
     scores = quality_scores(read_table(spark, data_dir, "documents"))
-    return scores.select("row.doc_id", "score", "posterior", (F.col("score") >= 0.5).alias("accepted"))
+    return scores.select("row.doc_id", "score", "posterior", (F.col("score") >= ACCEPTED_SCORE).alias("accepted"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: counts and places."""
+    found = secret_spans(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight in the target mixture, and whether the sample keeps it."""
+    found = mixture(read_table(spark, data_dir, "documents"), ["doc_id", "source", "lang"])
+    return found.select("row.*", "topic", "n_tokens", "weight", "probability", "kept")
+
+
+def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations from every speaker's side."""
+    return chat_perspectives(read_table(spark, data_dir, "conversations"))

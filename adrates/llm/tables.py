@@ -43,6 +43,6 @@ def map_texts(docs: DataFrame, keep: Sequence[str], function: Callable[[pa.Array
                 made = function(few.column("text"))
                 yield pa.RecordBatch.from_arrays([*(few.column(n) for n in names), *made], [*names, *new.names])
 
-    kept = docs.select(*(F.col(k).alias(n) for k, n in zip(keep, names, strict=True)), "text")
+    kept = docs.select(*(F.col(f"`{k}`").alias(n) for k, n in zip(keep, names, strict=True)), "text")
     schema = T.StructType([*kept.drop("text").schema.fields, *new.fields])
     return kept.mapInArrow(run, schema).select(F.struct(*(F.col(n).alias(k) for k, n in zip(keep, names, strict=True))).alias("row"), *new.names)
