@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 # Characters that byte-level BPE splitting counts as white space.
 _SPACE = " \t-\r" + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_UNUSUAL = ["  ", " \n", "\n ", "\n\n", "\t", "\v", "\f", "\r"]
+_UNUSUAL_BEYOND_ASCII = [c for c in map(chr, range(128, 0x3001)) if c.isspace()]
 MOST_PIECES = 1_000_000
 
 
@@ -35,6 +38,19 @@ def load_tokenizer(shared: tuple[bool, bytes]) -> JsonTokenizer | PieceTokenizer
     return PieceTokenizer(content) if is_model else JsonTokenizer(content)
 
 
+def _split(text: str) -> list[str]:
+    """Cut a text into pieces that encode by themselves.
+
+    Most pieces are a space and a word, written as the word alone.  One that
+    starts with a line break is written as it is, any other after a space.
+    """
+    if any(u in text for u in _UNUSUAL) or not text.isascii() and any(u in text for u in _UNUSUAL_BEYOND_ASCII):
+        return [p[1:] if p[0] == " " and p[1:2] not in (" ", "\n") else p if p[0] == "\n" else " " + p for p in _PIECES.findall(text)]
+    pieces = text.replace("\n", " \n").split(" ")
+    pieces[0] = " " + pieces[0]
+    return pieces
+
+
 class JsonTokenizer:
     """A ``tokenizers`` vocabulary.
 
@@ -65,16 +81,16 @@ class JsonTokenizer:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if not self.by_piece:
             return self._encode(texts)
-        split = [_PIECES.findall(text) for text in texts]
+        split = list(map(_split, texts))
         if len(self.pieces) > MOST_PIECES:
             self.pieces.clear()
-        new = list(set().union(*split).difference(self.pieces))
-        self.pieces.update(zip(new, self._encode(new), strict=True))
-        ids = self.pieces.__getitem__
-        return [b"".join(map(ids, pieces)) for pieces in split]
+        known = self.pieces
+        new = list({p for pieces in split for p in pieces if p not in known})
+        known.update(zip(new, self._encode([p[1:] if p[:1] == " " else p if p[:1] == "\n" else " " + p for p in new]), strict=True))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the first and end character of each token."""
