@@ -35,7 +35,7 @@ TREES = 16
 STEP = 8  # hashes from one order's start to the next
 DEPTH = 16  # hashes an order sorts by
 LEAST_DEPTH = 4
-NEIGHBOURS = 10
+NEIGHBOURS = 5
 HASHES = TREES * STEP
 KEY_BYTES = 1 + 2 * DEPTH
 
