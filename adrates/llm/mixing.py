@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrates.llm.tables import map_texts
+from adrates.llm.tables import map_texts, sample_texts
 from adrates.llm.words import hash_words, texts_of
 
 SOURCE_SHARE = 0.2
@@ -92,8 +92,7 @@ def _capped(share: np.ndarray) -> np.ndarray:
 def mixture(docs: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int = 4) -> DataFrame:
     """The columns ``keep`` of each document as ``row``, with topic, n_tokens, weight, probability and kept."""
     spark = docs.sparkSession
-    texts = docs.filter((F.octet_length("text") > 0) & (F.octet_length("text") <= SAMPLE_BYTES)).select("text")
-    centres = find_topics(pa.array([r[0] for r in texts.orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS).collect()], pa.string()))
+    centres = find_topics(sample_texts(docs, SAMPLE_ROWS, SAMPLE_BYTES))
 
     def describe(column: pa.Array) -> list[pa.Array]:
         n, x = _profiles(column)

@@ -19,10 +19,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adrates.llm.linear import sigmoid
-from adrates.llm.tables import map_texts
+from adrates.llm.tables import map_texts, sample_texts
 from adrates.llm.words import hash_words, texts_of
 
 TRAINING_ROWS = 4000
@@ -157,8 +156,7 @@ def quality_scores(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFr
     posterior = np.zeros(2 ** len(LABELLERS))
     posterior[patterns] = good
 
-    texts = docs.filter((F.octet_length("text") > 0) & (F.octet_length("text") <= TRAINING_BYTES)).select("text")
-    sample = pa.array([r[0] for r in texts.orderBy(F.xxhash64("text")).limit(TRAINING_ROWS).collect()], pa.string())
+    sample = sample_texts(docs, TRAINING_ROWS, TRAINING_BYTES)
     weights = fit_scorer(sample, posterior[votes(sample) @ power])
     shared = spark.sparkContext.broadcast((weights, posterior))
 

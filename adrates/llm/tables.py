@@ -28,6 +28,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_texts(docs: DataFrame, rows: int, most_bytes: int) -> pa.Array:
+    """At most ``rows`` distinct texts, the first by hash, without empty ones and those over ``most_bytes``."""
+    size = F.octet_length("text")
+    texts = docs.filter((size > 0) & (size <= most_bytes)).select(F.xxhash64("text").alias("key"), "text")
+    last = texts.select("key").distinct().orderBy("key").limit(rows).agg(F.max("key")).first()[0]
+    if last is None:
+        return pa.array([], pa.string())
+    return pa.array([r[0] for r in texts.filter(F.col("key") <= last).groupBy("key").agg(F.min("text")).select("min(text)").collect()], pa.string())
+
+
 def map_texts(docs: DataFrame, keep: Sequence[str], function: Callable[[pa.Array], Sequence[pa.Array]], fields: str) -> DataFrame:
     """Apply ``function`` to the ``text`` of all rows, a few MB at a time.
 
