@@ -8,6 +8,8 @@ than a task of its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,19 +19,23 @@ from adrates.operators.topk import top_k_per_group
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
-def impression_outcomes(timed_events: DataFrame) -> DataFrame:
+IMPRESSION_COLUMNS = ("p", "c", "uid", "userAgent")
+
+
+def impression_outcomes(timed_events: DataFrame, columns: Sequence[str] = IMPRESSION_COLUMNS) -> DataFrame:
     """One row per impression id with an ``impression`` row.
 
     ``timed_events`` are parsed rows with a readable ``event_ms`` and
     ``received_at``.  The first impression row (by event time, arrival, file,
-    offset) gives ``p, c, uid, userAgent, impression_time``; ``viewed`` and
+    offset) gives ``columns`` and ``impression_time``; ask only for the columns
+    needed, as all of them are sorted and shuffled with it. ``viewed`` and
     ``clicked`` tell whether any view or click row shares the id, and
     ``view_latency_ms`` is the earliest view time minus the impression time.
     ``impression_ms`` and ``impression_log_file`` are the event time and file
     of that first impression row.
     """
     is_imp = F.col("eventCode") == "impression"
-    first = F.struct("event_ms", "received_at", "log_file", "log_offset", "p", "c", "uid", "userAgent")
+    first = F.struct("event_ms", "received_at", "log_file", "log_offset", *columns)
     agg = timed_events.filter(F.col("imp").isNotNull()).groupBy("imp").agg(
         F.min(F.when(is_imp, first)).alias("_first"),
         F.bool_or(F.col("eventCode") == "view").alias("viewed"),
@@ -39,10 +45,7 @@ def impression_outcomes(timed_events: DataFrame) -> DataFrame:
     return agg.filter(F.col("_first").isNotNull()).select(
         "imp",
         millis_to_timestamp("_first.event_ms").alias("impression_time"),
-        F.col("_first.p").alias("p"),
-        F.col("_first.c").alias("c"),
-        F.col("_first.uid").alias("uid"),
-        F.col("_first.userAgent").alias("userAgent"),
+        *(F.col(f"_first.{c}").alias(c) for c in columns),
         "viewed",
         "clicked",
         (F.col("_first_view_ms") - F.col("_first.event_ms")).alias("view_latency_ms"),

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrates.functions.parsing import strip_line_end
-from adrates.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 
 
 def _fields(line: Column) -> Column:
@@ -43,19 +42,14 @@ def placement_rejects(lines: DataFrame, line_col: str = "line", number_col: str
     )
 
 
-def join_category(
-    events: DataFrame,
-    placements: DataFrame,
-    key: str = "p",
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def join_category(events: DataFrame, placements: DataFrame, key: str = "p") -> DataFrame:
     """Inner join of events to their placement categories on exact string equality.
 
     A placement listed k times repeats each of its events k times; events
     whose placement is unknown are dropped.  Adds ``category``.
     """
     dim = placements.select(F.col("placement").alias("_placement"), "category")
-    joined = join_dimension(events, dim, F.col(key) == F.col("_placement"), "inner", max_broadcast_rows)
+    joined = events.join(dim, F.col(key) == F.col("_placement"), "inner")
     return joined.drop("_placement")
 
 

@@ -31,7 +31,7 @@ def exact_code(code: str, column: str = "eventCode") -> Column:
 
 def lenient_code(codes: Sequence[str], column: str = "eventCode") -> Column:
     """Match after trimming white space and folding case, against any of ``codes``."""
-    folded = F.lower(F.trim(F.col(column)))
+    folded = F.lower(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""))
     return folded.isin(*[c.lower() for c in codes])
 
 

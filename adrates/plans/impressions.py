@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from adrates.functions.agents import user_agent_label
 from adrates.functions.parsing import millis_to_timestamp, server_of, utc_day_of_millis
 from adrates.functions.rates import Z_95, percent_of, share_of, wilson_interval
 from adrates.operators import outcomes
-from adrates.operators.joins import join_dimension
 from adrates.operators.quantiles import exact_quantiles
 from adrates.operators.sketches import approx_distinct
 from adrates.operators.topk import top_k
@@ -33,8 +33,8 @@ def timed_events(spark: SparkSession, data_dir: str, keys=OUTCOME_KEYS) -> DataF
     return readable_times(events(spark, data_dir, keys, carry=TIMED_CARRY))
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes.impression_outcomes(timed_events(spark, data_dir))
+def _outcomes(spark: SparkSession, data_dir: str, columns: Sequence[str] = outcomes.IMPRESSION_COLUMNS) -> DataFrame:
+    return outcomes.impression_outcomes(timed_events(spark, data_dir), columns)
 
 
 def impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _viewed_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     viewed = _outcomes(spark, data_dir).filter(F.col("viewed"))
     dim = placements(spark, data_dir).select(F.col("placement").alias("_placement"), "category")
-    return join_dimension(viewed, dim, F.col("p") == F.col("_placement"), "inner")
+    return viewed.join(dim, F.col("p") == F.col("_placement"), "inner")
 
 
 def view_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def approx_view_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def heaviest_cookies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` cookies with most impressions and their share of all cookie impressions."""
-    with_uid = _outcomes(spark, data_dir).filter(F.col("uid").isNotNull())
+    with_uid = _outcomes(spark, data_dir, ["uid"]).filter(F.col("uid").isNotNull())
     per_uid = with_uid.groupBy("uid").agg(F.count(F.lit(1)).alias("impressions"))
     # The top k and the total both read the per-cookie counts: write them once
     # so the log is parsed once; only the total reaches the Spark driver.
@@ -99,7 +99,7 @@ def heaviest_cookies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 
 def _cookie_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    with_uid = _outcomes(spark, data_dir).filter(F.col("uid").isNotNull())
+    with_uid = _outcomes(spark, data_dir, ["uid"]).filter(F.col("uid").isNotNull())
     return with_uid.withColumn("event_day", utc_day_of_millis("impression_ms"))
 
 
@@ -301,7 +301,7 @@ def view_rate_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFr
     """
     imps = _outcomes(spark, data_dir).filter(F.col("p").isNotNull())
     dim = placements(spark, data_dir).select(F.col("placement").alias("_placement"), "category")
-    joined = join_dimension(imps.withColumn("cleanUA", user_agent_label("userAgent")), dim,
+    joined = imps.withColumn("cleanUA", user_agent_label("userAgent")).join(dim,
                             F.col("p") == F.col("_placement"), "inner")
     counts = joined.groupBy("cleanUA", "category").agg(
         F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("viewed")).alias("viewed")
@@ -340,7 +340,7 @@ def creative_frequency_breaches(spark: SparkSession, data_dir: str, cap: int = F
     One aggregation with partial combine over impressions (one per impression
     id), so a crawler cookie costs a few partial rows per task.
     """
-    imps = _outcomes(spark, data_dir).filter(F.col("uid").isNotNull() & F.col("c").isNotNull())
+    imps = _outcomes(spark, data_dir, ["uid", "c"]).filter(F.col("uid").isNotNull() & F.col("c").isNotNull())
     daily = imps.groupBy(utc_day_of_millis("impression_ms").alias("event_day"), "uid", "c").agg(
         F.count(F.lit(1)).alias("impressions")
     )
@@ -359,7 +359,7 @@ def view_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     imps = _outcomes(spark, data_dir)
     cats = first_category(placements(spark, data_dir)).select(F.col("placement").alias("_placement"), "category")
-    with_cat = join_dimension(imps, cats, F.col("p") == F.col("_placement"), "left")
+    with_cat = imps.join(cats, F.col("p") == F.col("_placement"), "left")
     with_format = join_creatives(with_cat, tables.creatives(spark, data_dir), "left", ("ad_format",))
     return with_format.select(
         "imp",
@@ -377,7 +377,9 @@ def view_probability_model(spark: SparkSession, data_dir: str, split: dt.datetim
     from adrates.operators.view_model import fit_view_model, score, with_feature_columns
 
     split_ms = int(split.timestamp() * 1000)
-    rows, feature_cols = with_feature_columns(view_model_features(spark, data_dir))
+    # Fitting and scoring both read the features many times: write them once.
+    checkpoint_root(spark)
+    rows, feature_cols = with_feature_columns(view_model_features(spark, data_dir).checkpoint())
     train = rows.filter(F.col("impression_ms") < split_ms)
     model = fit_view_model(train, feature_cols)
     return score(model, rows.filter(F.col("impression_ms") >= split_ms)).select("imp", "probability")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from adrates.functions.agents import DEFAULT_RULES, matching_rule_labels, user_agent_label
 from adrates.functions.parsing import STATUSES, server_of
 from adrates.operators.cleaning import SENTINELS
-from adrates.operators.joins import join_dimension
 from adrates.operators.parse import parse_log_lines, status_counts
 from adrates.operators.placements import parse_placement_lines, placement_rejects as reject_placements, placement_summary
 from adrates.operators.quarantine import log_line_rejects as reject_log_lines, reject_summary as summarise_rejects
@@ -111,7 +110,7 @@ def unmatched_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     records = complete_records(events(spark, data_dir, ("p", "userAgent", "eventCode"), carry=()))
     per_p = records.groupBy("p").agg(F.count(F.lit(1)).alias("records"))
     known = placements(spark, data_dir).select(F.col("placement").alias("p")).filter(F.col("p").isNotNull())
-    return join_dimension(per_p, known.distinct(), "p", "left_anti").select("p", "records")
+    return per_p.join(known.distinct(), "p", "left_anti").select("p", "records")
 
 
 def multi_category_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +146,11 @@ def approx_top_user_agents(spark: SparkSession, data_dir: str, min_share: float
 def sample_log_lines_per_server(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                                 seed: int = 20261102) -> DataFrame:
     """A reproducible Bernoulli sample of landed lines, each row decided independently."""
-    # Read as stored: the sample decides rows per scan split, so it stays the
-    # same for the same files whatever the session's core count.
-    lines = tables.ad_log_lines(spark, data_dir, spread=False)
-    sampled = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # A hash of the row's place in the stored files decides, so the sample is the
+    # same on any cluster, and repeated rows are decided separately.
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    lines = tables.read_table(spark, data_dir, "ad_log_lines")
+    sampled = lines.filter(F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))
     return sampled.select(server_of("log_file").alias("server"), "log_file", "log_offset", "log_line", "received_at")
 
 

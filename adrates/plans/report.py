@@ -27,6 +27,7 @@ from adrates.operators.report import with_label
 from adrates.plans.common import categorised_events, complete_records, readable_times
 from adrates.plans.oracle_sql import DEDUPLICATED_LINES, report_select, with_base
 from adrates.sources import sinks, tables
+from adrates.workspace import run_folder
 
 # Legacy numeric code some servers send for a view.
 LEGACY_VIEW_CODE = "106"
@@ -62,8 +63,8 @@ def _dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_rate_report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report per UTC event day; views and impressions fall on their own days."""
-    return fused_report(_dated_events(spark, data_dir), extra_keys=("event_day",))
+    """The report per UTC event day, written with one partition for each day."""
+    return run_view_rate_report_by_day(spark, data_dir, run_folder(spark, "report_by_day"))
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,8 @@ def run_view_rate_report(
     is written tab-separated, headerless, sorted by label then category with
     nulls first; by default an existing report is never overwritten.
     """
+    if mode == "errorifexists":
+        sinks.refuse_existing(spark, report_path, log_reject_path, placement_reject_path)
     keys = ("p", "userAgent", "eventCode")
     parsed = parse_log_lines(log_lines, keys, carry=("log_file", "log_offset", "log_line"))
     if persist_parsed:
@@ -119,13 +122,13 @@ def run_view_rate_report(
 
 
 def run_view_rate_report_by_day(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
-    """Write the per-day report with one partition per event day.
+    """Write the per-day report with one partition per event day; views and impressions fall on their own days.
 
     Rerunning replaces only the days present in the new result.
     """
-    report = view_rate_report_by_day(spark, data_dir)
+    report = fused_report(_dated_events(spark, data_dir), extra_keys=("event_day",))
     sinks.write_partitions(report.repartition("event_day"), output_path, ["event_day"])
-    return spark.read.parquet(output_path)
+    return spark.read.schema(report.schema).parquet(output_path).select(*report.columns)
 
 
 # -- reference SQL (DuckDB) -------------------------------------------------------
@@ -140,8 +143,8 @@ VIEW_RATE_REPORT_WITHOUT_SENTINELS_SQL = with_base(
 VIEW_RATE_REPORT_LENIENT_CODES_SQL = with_base(
     report_select(
         "ewc",
-        view="lower(trim(eventCode)) IN ('view', '106')",
-        imp="lower(trim(eventCode)) = 'impression'",
+        view="lower(regexp_replace(eventCode, '^\\s+|\\s+$', '', 'g')) IN ('view', '106')",
+        imp="lower(regexp_replace(eventCode, '^\\s+|\\s+$', '', 'g')) = 'impression'",
     )
 )
 

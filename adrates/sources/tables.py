@@ -63,28 +63,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan over all cores when it has fewer splits than cores.
-
-    Parquet splits at row-group boundaries, so a small log stored in a few row
-    groups scans in a few tasks, and the text parsing after the scan would use
-    only those.  A large log has far more splits than the cluster has cores
-    and is returned unchanged: no shuffle is added where the scan is already
-    parallel.  Only meant for plain scans, whose split count is known without
-    running anything.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def ad_log_lines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The landed log; with ``spread``, a scan of few splits is spread over all cores."""
-    lines = read_table(spark, data_dir, "ad_log_lines")
-    return spread_over_cores(lines) if spread else lines
+def ad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed log."""
+    return read_table(spark, data_dir, "ad_log_lines")
 
 
 def placement_lines(spark: SparkSession, data_dir: str) -> DataFrame:

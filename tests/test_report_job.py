@@ -112,15 +112,3 @@ def test_empty_log_gives_empty_report(spark, scratch_dir):
     assert written.count() == 0
     assert spark.read.parquet(f"{scratch_dir}/log_rejects").count() == 0
     assert spark.read.parquet(f"{scratch_dir}/placement_rejects").count() == 0
-
-
-def test_spread_only_under_split_scans(spark, scratch_dir):
-    from adrates.sources.tables import spread_over_cores
-
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(0, 1000, numPartitions=1)
-    spread = spread_over_cores(few)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_over_cores(many) is many
