@@ -51,6 +51,7 @@ LABELLERS = {
     "symbols at ends of words": 0.15,
     "repeated words": 0.4,
 }
+MOST_ERRORS = 0.002  # the largest share of good texts that a labeller may call junk
 SMOOTHING_WORDS = 8  # keeps labellers from judging a few words
 
 
@@ -90,7 +91,8 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) ->
 
     There is a class of good texts, where votes are errors, and one kind of
     junk for each labeller to start from, since junk of one kind is often
-    missed by the labellers for others.
+    missed by the labellers for others.  ``MOST_ERRORS`` keeps a kind that only
+    one labeller sees from passing for its errors.
     """
     fired = patterns.sum(axis=1)
     classes = np.vstack([fired == 0, patterns.T / np.maximum(1, fired)]) * 0.9
@@ -99,6 +101,7 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) ->
         weights = classes * counts
         size = weights.sum(axis=1, keepdims=True)
         rates = (weights @ patterns + 0.5) / (size + 1)
+        rates[0] = np.minimum(rates[0], MOST_ERRORS)
         logs = np.log(rates) @ patterns.T + np.log(1 - rates) @ (1 - patterns).T + np.log(size + 1)
         classes = np.exp(logs - logs.max(axis=0))
         classes /= classes.sum(axis=0)
