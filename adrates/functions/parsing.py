@@ -100,6 +100,16 @@ def key_value(marked: Column | str, key: str) -> Column:
     return F.when(marked.contains(tag), F.substring_index(piece, "=", 1))
 
 
+def escape_value_commas(line: Column | str) -> Column:
+    """The line with commas inside values written as ``%2C``.
+
+    A comma belongs to a value when the piece after it is non-empty and holds
+    no ``=``.  The line end is kept as a single ``\\r``, which parsing removes.
+    """
+    escaped = F.regexp_replace(strip_line_end(line), r",(?=[^,=]++(?:,|\z))", "%2C")
+    return F.concat(escaped, F.lit("\r"))
+
+
 def is_epoch_ms(ts: Column | str) -> Column:
     """True when ``ts`` is 1 to 18 decimal digits (null stays null)."""
     return _col(ts).rlike(EPOCH_MS_PATTERN)

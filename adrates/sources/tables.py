@@ -81,14 +81,14 @@ def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """A raw text log, one row per line, with the file it came from.
+    """A raw text log, one row per line (ended by a line feed alone), with the file it came from.
 
     Rows get ``log_file`` from the file path, ``log_line`` the line text and
     ``log_offset`` left null (text splits do not expose byte offsets).
     """
     from pyspark.sql import functions as F
 
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("log_file"),
         F.lit(None).cast("bigint").alias("log_offset"),
         F.col("value").alias("log_line"),
@@ -105,8 +105,9 @@ def read_placement_text(spark: SparkSession, path: str) -> DataFrame:
 
     whole = spark.read.text(path, wholetext=True)
     lines = F.split(F.col("value"), "\n", -1)
-    # A final newline ends the last line rather than starting an empty one.
-    lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    # A final newline ends the last line rather than starting an empty one; an empty file has no lines.
+    ended = F.col("value").endswith("\n") | (F.col("value") == "")
+    lines = F.when(ended, F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
     return whole.select(F.posexplode(lines).alias("pos", "line")).select(
         (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )
