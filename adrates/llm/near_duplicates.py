@@ -9,9 +9,14 @@ sparse regions that may be just ``LEAST_DEPTH`` hashes; in dense ones it is as
 deep as the signatures allow.  Candidates whose signatures agree well enough
 are confirmed on the full sets, and the links that hold give the components.
 
+Documents that share ``LEAST_DEPTH`` hashes in an order are a region.  Where a
+region goes beyond the neighbours and its documents are still in several
+components, all its pairs across components are compared too.  So every pair
+that shares a region is either compared or in one component already.
+
 A pair of similarity 0.85 shares a region in at least one order with
-probability 0.99999.  Orders are sorted across partitions, so no region or
-group of copies has to fit in one task.
+probability 0.99999.  Orders are sorted across partitions and regions are dealt
+out in blocks, so no region or group of copies has to fit in one task.
 
 A null text, or one without words, has no shingles and no links.  Rows without
 ``doc_id`` get no component.  Texts that share a ``doc_id`` are one document.
@@ -19,7 +24,7 @@ A null text, or one without words, has no shingles and no links.  Rows without
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +40,8 @@ TREES = 16
 STEP = 8  # hashes from one order's start to the next
 DEPTH = 16  # hashes an order sorts by
 LEAST_DEPTH = 4
-NEIGHBOURS = 5
+NEIGHBOURS = 10
+BLOCK = 256  # documents of a region that one step compares with as many others
 HASHES = TREES * STEP
 KEY_BYTES = 1 + 2 * DEPTH
 
@@ -112,6 +118,56 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
     return inner.filter("id IS NULL").union(outer).select("a", "b").distinct()
 
 
+def _across(agreeing: float, linked: Callable[[bytes, bytes], bool]) -> Callable[[pa.Table], pa.Table]:
+    """Link the strays of a block to its rows of other components, once to each component."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, roots, stray = (block.column(c).to_numpy() for c in ("id", "root", "stray"))
+        sets, order = block.column("shingles").to_pylist(), block.column("region")[0].as_py()[0]
+        signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), ">u2").reshape(-1, TREES, STEP)
+        others, found = np.flatnonzero(~stray), []
+        for k in np.flatnonzero(stray).tolist():
+            same = signatures[others] == signatures[k]
+            earlier = same[:, :order, :LEAST_DEPTH].all(axis=2).any(axis=1)  # compared in that order's region
+            near = others[(np.count_nonzero(same, axis=(1, 2)) >= agreeing) & ~earlier & (roots[others] != roots[k])]
+            met = set()
+            for m in near.tolist():
+                if roots[m] not in met and linked(sets[m], sets[k]):
+                    met.add(roots[m])
+                    found.append((ids[m], ids[k]))
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+
+    return run
+
+
+def links_across(classes: DataFrame, roots: DataFrame, full_sets: Callable[[DataFrame], DataFrame], agreeing: float, linked: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """Links (a, b) between different components in regions larger than the neighbours reach.
+
+    One side of such a link is a stray, outside the region's largest component.
+    Blocks of strays meet blocks of the whole region, so a region with few
+    strays costs little more than its size.
+    """
+    rooted = classes.join(roots, classes.id == roots.node, "left").select("id", "signature", F.coalesce("root", "id").alias("root"))
+    regions = [F.concat(F.unhex(F.lit(f"{t:02x}")), F.substring("signature", 1 + 2 * STEP * t, 2 * LEAST_DEPTH)) for t in range(TREES)]
+    rows = rooted.select("id", "root", F.explode(F.array(*regions)).alias("region"))
+    sizes = rows.groupBy("region", "root").agg(F.count("*").alias("n")).groupBy("region")
+    sizes = sizes.agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"))
+    members = stored(rows.join(sizes.filter((F.col("size") > NEIGHBOURS + 1) & (F.col("size") > F.col("most"))), "region"), "regions")
+    contents = full_sets(members.select("id").distinct()).join(classes.select("id", "signature"), "id")
+
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    whole, strays = blocks(F.col("size")), blocks(F.col("size") - F.col("most"))
+    own = lambda n: F.array(F.pmod(F.xxhash64("id"), n).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), n - 1)
+
+    def dealt(some: DataFrame, stray: bool) -> DataFrame:
+        i, j = (own(strays), every(whole)) if stray else (every(strays), own(whole))
+        return some.select("region", "id", "root", F.lit(stray).alias("stray"), F.explode(i).alias("i"), j.alias("j")).withColumn("j", F.explode("j"))
+
+    both = dealt(members.filter("root != main"), True).union(dealt(members, False)).join(contents, "id")
+    return both.groupBy("region", "i", "j").applyInArrow(_across(agreeing, linked), "a long, b long")
+
+
 def _joined(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(values.select(F.col("id").alias(side), F.col(column).alias(f"{side}_{column}")), side)
@@ -154,17 +210,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         common = int(np.count_nonzero(both[1:] == both[:-1]))
         return 100 * common >= percent * (len(both) - common)
 
-    pairs = stored(_filtered(_joined(candidate_pairs(classes), classes, "signature"), similar, ["a_signature", "b_signature"]), "candidates")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().join(classes.select(F.col("id").alias("doc_id"), "set_key"), "doc_id")
-
     def sets(column: pa.Array) -> list[pa.Array]:
         found = list(shingle_sets(column))
         return [pa.array(map(set_key, found), pa.binary()), pa.array([s.astype("<u8").tobytes() for s in found], pa.binary())]
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    full = map_texts(texts, ["doc_id", "set_key"], sets, "found binary, shingles binary").filter("found = row.set_key")
-    full = stored(full.select(F.col("row.doc_id").alias("id"), "shingles").dropDuplicates(["id"]), "shingle-sets")
+    def full_sets(ids: DataFrame) -> DataFrame:
+        wanted = ids.join(classes, "id").select(F.col("id").alias("doc_id"), "set_key")
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+        full = map_texts(texts, ["doc_id", "set_key"], sets, "found binary, shingles binary").filter("found = row.set_key")
+        return stored(full.select(F.col("row.doc_id").alias("id"), "shingles").dropDuplicates(["id"]), "shingle-sets")
+
+    pairs = stored(_filtered(_joined(candidate_pairs(classes), classes, "signature"), similar, ["a_signature", "b_signature"]), "candidates")
+    full = full_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     roots = connected_components(_filtered(_joined(pairs, full, "shingles"), linked, ["a_shingles", "b_shingles"]))
+    more = stored(links_across(classes, roots, full_sets, agreeing, linked), "links-across")
+    if not more.isEmpty():
+        roots = connected_components(more.union(roots.select("node", "root")))
 
     rooted = classes.join(roots, classes.id == roots.node, "left").select("set_key", F.coalesce("root", "id").alias("root"))
     out = described.drop("signature").join(rooted, "set_key", "left")

@@ -111,6 +111,19 @@ def test_group_of_copies_is_one_component(spark):
     assert found.select("component_id").distinct().count() == 1
 
 
+def test_a_single_link_into_a_large_group_is_found(spark):
+    # Texts with four edits are near only to the unedited one, among hundreds with one edit.
+    base, rng = _words(11, 300), random.Random(2)
+    rows = [(0, " ".join(base))]
+    for i in range(1, 431):
+        text = [*base]
+        for at in [i % 100] if i <= 400 else rng.sample(range(150, 290, 10), 4):
+            text[at] = f"edit{i}"
+        rows.append((i, " ".join(text)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85)
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
 def test_exact_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = np.round(rng.normal(size=(600, 8)), 1)
