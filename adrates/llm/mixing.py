@@ -8,20 +8,22 @@ proportion to it, decided by a hash of ``doc_id``.  The largest weight keeps
 all; weights above ``MOST_WEIGHT`` count as that, so that a rare cell can't
 empty the others.
 
-Sources above ``SOURCE_SHARE`` of all tokens come down to it, and the others
-fill the gap together.  Languages and topics move towards equal shares by the
-power ``EVENNESS``.  Small languages go together, so the cells are few at any
-size.  Topics are groups of texts with like words, found by k-means on a
+Target shares can be given for sources, languages and topics.  Those that are
+not named share what the targets leave.  Without given targets, every source and
+language with ``LEAST_SHARE`` of the text has its own: shares move towards equal
+ones by the power ``EVENNESS``, and sources above ``SOURCE_SHARE`` come down to
+it.  Smaller ones go together, so the cells are few at any size.  Topics are groups of texts with like words, found by k-means on a
 sample of at most ``SAMPLE_ROWS`` texts.  Tokens are words between white space.
 
-A null source or language counts with the small ones.  Null and empty texts
+A null source or language counts with those that are not named.  Null and empty texts
 have no tokens and share topic 0.  Rows that share a ``doc_id`` are kept or
 left together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from adrates.llm.tables import map_texts, sample_texts
 from adrates.llm.words import hash_words, texts_of
 
 SOURCE_SHARE = 0.2
-LANGUAGE_SHARE = 0.01
+LEAST_SHARE = 0.01
 EVENNESS = 0.9
 MOST_WEIGHT = 1.5
 TOPICS = 6
@@ -84,13 +86,42 @@ def _evened(share: np.ndarray) -> np.ndarray:
 
 
 def _capped(share: np.ndarray) -> np.ndarray:
-    """All but the last come down to ``SOURCE_SHARE``; the last, all other sources, takes the rest."""
-    named = np.minimum(share[:-1], SOURCE_SHARE)
-    return np.append(named, 1 - named.sum()) if share[-1] else named / max(1e-9, named.sum())
-
-
-def mixture(docs: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int = 4) -> DataFrame:
-    """The columns ``keep`` of each document as ``row``, with topic, n_tokens, weight, probability and kept."""
+    """Evened shares of which none is above ``SOURCE_SHARE``, as far as there are enough sources; the last is all small ones."""
+    target, most = _evened(share), max(SOURCE_SHARE, 1 / max(1, np.count_nonzero(share)))
+    top = np.zeros(len(share), bool)
+    while (over := (target > most + 1e-12) & ~top & (np.arange(len(share)) < len(share) - 1)).any():
+        top |= over
+        rest = np.where(top, 0, target)
+        if not rest.sum():
+            break
+        target = np.where(top, most, rest / rest.sum() * (1 - most * top.sum()))
+    return target / target.sum()
+
+
+def _targets(share: np.ndarray, given: Sequence[float] | None, default: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Target shares of one axis; what the data lacks is left to the others in proportion."""
+    target = default(share) if given is None else np.append(given, max(0.0, 1 - sum(given)))[: len(share)]
+    target = np.where(share > 0, target, 0)
+    if not target.sum():
+        raise ValueError("no document belongs to anything with a target share")
+    return target / target.sum()
+
+
+def mixture(
+    docs: DataFrame,
+    keep: Sequence[str] = ("doc_id",),
+    seed: int = 4,
+    source_shares: Mapping[str, float] | None = None,
+    language_shares: Mapping[str, float] | None = None,
+    topic_shares: Sequence[float] | None = None,
+) -> DataFrame:
+    """The columns ``keep`` of each document as ``row``, with topic, n_tokens, weight, probability and kept.
+
+    The target shares are parts of all tokens, for topics in the order of their numbers.
+    """
+    for shares in (source_shares, language_shares):
+        if shares is not None and (min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9):
+            raise ValueError("target shares must be positive and at most 1 together")
     spark = docs.sparkSession
     centres = find_topics(sample_texts(docs, SAMPLE_ROWS, SAMPLE_BYTES))
 
@@ -98,13 +129,15 @@ def mixture(docs: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int = 4) -
         n, x = _profiles(column)
         return [pa.array(np.where(n > 0, (x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1), 0).astype(np.int32)), pa.array(n, pa.int64())]
 
-    def named(column: str, least: float) -> list[str]:
-        """The values with at least this share of the text, of which there can't be many."""
+    def named(column: str, shares: Mapping[str, float] | None) -> list[str]:
+        """The values with a target, or else those with ``LEAST_SHARE`` of the text, of which there can't be many."""
+        if shares is not None:
+            return list(shares)
         sizes = docs.groupBy(column).agg(F.sum(F.octet_length("text")).alias("n"))
         total = sizes.agg(F.sum("n")).first()[0] or 0
-        return sorted(r[0] for r in sizes.filter((F.col("n") >= least * total) & F.col(column).isNotNull()).collect())
+        return sorted(r[0] for r in sizes.filter((F.col("n") >= LEAST_SHARE * total) & F.col(column).isNotNull()).collect())
 
-    sources, languages = named("source", SOURCE_SHARE), named("lang", LANGUAGE_SHARE)
+    sources, languages = named("source", source_shares), named("lang", language_shares)
     place = lambda column, values: F.coalesce(F.array_position(F.lit(values) if values else F.array().cast("array<string>"), F.col(column)) - 1, F.lit(-1)).cast("int")
     number = lambda column, values: F.when(place(column, values) < 0, F.lit(len(values))).otherwise(place(column, values))
 
@@ -121,9 +154,11 @@ def mixture(docs: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int = 4) -
     if counts.sum():
         share = counts / counts.sum()
         by_axis = [share.sum(axis=tuple({0, 1, 2} - {k})) for k in range(3)]
-        fitted = rake(counts, [_capped(by_axis[0]), _evened(by_axis[1]), _evened(by_axis[2])])
+        given = [shares and list(shares.values()) for shares in (source_shares, language_shares)]
+        targets = [_targets(*x) for x in zip(by_axis, [*given, topic_shares], [_capped, _evened, _evened], strict=True)]
+        fitted = rake(counts, targets)
         weights = np.minimum(MOST_WEIGHT, np.divide(fitted, share, out=np.ones(shape), where=share > 0))
-    weight = F.get(F.lit([float(w) for w in weights.flat]), F.col("cell"))
+    weight = F.get(F.from_json(F.lit(json.dumps(weights.ravel().tolist())), "array<double>"), F.col("cell"))
     chance = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     out = described(list(keep)).select(
         F.struct(*(F.col("row").getField(k).alias(k) for k in keep)).alias("row"), "topic", "n_tokens", weight.alias("weight"), chance.alias("chance")

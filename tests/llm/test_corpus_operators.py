@@ -203,6 +203,15 @@ def test_mixture_brings_a_hot_source_down(spark):
     assert kept.count() > 800
 
 
+def test_mixture_meets_given_targets(spark):
+    rows = [(i, " ".join(_words(i % 7, 30)), f"s{i % 4}", "en" if i % 3 else "de") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = mixture(docs, ["source", "lang"], source_shares={"s0": 0.4, "s1": 0.1}, language_shares={"de": 0.5})
+    kept = found.filter("kept").groupBy("row.source", "row.lang").agg(F.sum("n_tokens")).collect()
+    share = lambda k, value: sum(r[2] for r in kept if r[k] == value) / sum(r[2] for r in kept)
+    assert abs(share(0, "s0") - 0.4) < 0.04 and abs(share(0, "s1") - 0.1) < 0.03 and abs(share(1, "de") - 0.5) < 0.04
+
+
 def test_odd_rows_come_out_once(spark, odd):
     docs = odd.withColumn("source", F.lit(None).cast("string")).withColumn("lang", F.lit("en"))
     benchmark = spark.createDataFrame([], "item_id long, text string")
