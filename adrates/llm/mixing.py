@@ -5,8 +5,7 @@ documents.  Iterative proportional fitting scales the cells until their sums
 meet the target share of every source, language and topic.  A cell's weight is
 its fitted share over its own, and documents are kept with a probability in
 proportion to it, decided by a hash of ``doc_id``.  The largest weight keeps
-all; weights above ``MOST_WEIGHT`` count as that, so that a rare cell can't
-empty the others.
+all, so the sample has the fitted shares.  They are logged beside the targets.
 
 Target shares can be given for sources, languages and topics.  Those that are
 not named share what the targets leave.  Without given targets, every source and
@@ -23,6 +22,7 @@ left together.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -36,11 +36,11 @@ from adrates.llm.words import hash_words, texts_of
 SOURCE_SHARE = 0.2
 LEAST_SHARE = 0.01
 EVENNESS = 0.9
-MOST_WEIGHT = 1.5
 TOPICS = 6
 SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 1 << 16
 _BUCKETS = 256
+_log = logging.getLogger(__name__)
 _WORD = np.ones(256, bool)
 _WORD[[32, *range(9, 14)]] = False
 
@@ -157,7 +157,10 @@ def mixture(
         given = [shares and list(shares.values()) for shares in (source_shares, language_shares)]
         targets = [_targets(*x) for x in zip(by_axis, [*given, topic_shares], [_capped, _evened, _evened], strict=True)]
         fitted = rake(counts, targets)
-        weights = np.minimum(MOST_WEIGHT, np.divide(fitted, share, out=np.ones(shape), where=share > 0))
+        weights = np.divide(fitted, share, out=np.ones(shape), where=share > 0)
+        for axis, (name, target) in enumerate(zip(("source", "language", "topic"), targets)):
+            reached = fitted.sum(axis=tuple({0, 1, 2} - {axis}))
+            _log.info("%s shares: target %s, reached %s", name, target.round(4).tolist(), reached.round(4).tolist())
     weight = F.get(F.from_json(F.lit(json.dumps(weights.ravel().tolist())), "array<double>"), F.col("cell"))
     chance = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     out = described(list(keep)).select(

@@ -212,6 +212,13 @@ def test_mixture_meets_given_targets(spark):
     assert abs(share(0, "s0") - 0.4) < 0.04 and abs(share(0, "s1") - 0.1) < 0.03 and abs(share(1, "de") - 0.5) < 0.04
 
 
+def test_mixture_brings_a_very_hot_source_to_its_target(spark):
+    rows = [(i, " ".join(_words(i % 7, 30)), "big" if i % 10 < 7 else f"s{i % 10}", "en") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    kept = mixture(docs, ["source"], source_shares={"big": 0.2}).filter("kept")
+    assert abs(kept.agg(F.avg((F.col("row.source") == "big").cast("int"))).first()[0] - 0.2) < 0.04
+
+
 def test_odd_rows_come_out_once(spark, odd):
     docs = odd.withColumn("source", F.lit(None).cast("string")).withColumn("lang", F.lit("en"))
     benchmark = spark.createDataFrame([], "item_id long, text string")
