@@ -11,8 +11,8 @@ Target shares can be given for sources, languages and topics.  Those that are
 not named share what the targets leave.  Without given targets, every source and
 language with ``LEAST_SHARE`` of the text has its own: shares move towards equal
 ones by the power ``EVENNESS``, and sources above ``SOURCE_SHARE`` come down to
-it.  Smaller ones go together, so the cells are few at any size.  Topics are groups of texts with like words, found by k-means on a
-sample of at most ``SAMPLE_ROWS`` texts.  Tokens are words between white space.
+it.  Smaller ones go together, so the cells are few at any size.  Topics are groups of texts with like words, found by k-means over all
+documents.  Tokens are words between white space.
 
 A null source or language counts with those that are not named.  Null and empty texts
 have no tokens and share topic 0.  Rows that share a ``doc_id`` are kept or
@@ -23,22 +23,22 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrates.llm.tables import map_texts, sample_texts
+from adrates.llm.tables import map_texts, stored
 from adrates.llm.words import hash_words, texts_of
 
 SOURCE_SHARE = 0.2
 LEAST_SHARE = 0.01
 EVENNESS = 0.9
 TOPICS = 6
-SAMPLE_ROWS = 4000
-SAMPLE_BYTES = 1 << 16
+STEPS = 25  # of k-means, at most
+_UNIT = 1 << 20  # sums of whole numbers don't depend on their order
 _BUCKETS = 256
 _log = logging.getLogger(__name__)
 _WORD = np.ones(256, bool)
@@ -54,15 +54,43 @@ def _profiles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return n, counts / np.maximum(1e-9, np.linalg.norm(counts, axis=1, keepdims=True))
 
 
-def find_topics(sample: pa.Array, topics: int = TOPICS, steps: int = 25) -> np.ndarray:
-    """Centres of k-means, starting from the first texts of the sample."""
-    _, x = _profiles(sample)
-    if not len(x):
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def find_topics(docs: DataFrame, topics: int = TOPICS, steps: int = STEPS) -> np.ndarray:
+    """Centres of k-means over all texts with words, starting from the first distinct texts by hash."""
+
+    def profile(column: pa.Array) -> list[pa.Array]:
+        n, x = _profiles(column)
+        whole = np.rint(x * _UNIT).astype("<i4")
+        return [pa.array([w.tobytes() if k else None for w, k in zip(whole, n)], pa.binary())]
+
+    found = map_texts(docs.select("text", F.xxhash64("text").alias("key")), ["key"], profile, "profile binary").filter("profile IS NOT NULL")
+    found = stored(found.select("row.key", "profile"), "profiles")
+    first = found.groupBy("key").agg(F.min("profile").alias("profile")).orderBy("key").limit(topics).collect()
+    if not first:
         return np.zeros((1, _BUCKETS))
-    centres = x[:topics]
+    centres = np.array([np.frombuffer(r["profile"], "<i4") for r in first]) / _UNIT
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(centres), _BUCKETS + 1), np.int64)
+        for batch in batches:
+            x = np.frombuffer(b"".join(batch.column("profile").to_pylist()), "<i4").reshape(-1, _BUCKETS)
+            nearest = _nearest(x / _UNIT, centres)
+            for k in range(len(centres)):
+                total[k] += np.append(x[nearest == k].sum(axis=0, dtype=np.int64), np.count_nonzero(nearest == k))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"at": pa.array(at, pa.int64()), "n": pa.array(total.flat[at], pa.int64())})
+
     for _ in range(steps):
-        nearest = (x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
-        centres = np.array([x[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
+        total = np.zeros((len(centres), _BUCKETS + 1))
+        for r in found.select("profile").mapInArrow(sums, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+            total.flat[r["at"]] = r["n"]
+        size = total[:, -1:]
+        before, centres = centres, np.where(size > 0, total[:, :-1] / np.maximum(1, size) / _UNIT, centres)
+        if np.array_equal(before, centres):
+            break
     return centres
 
 
@@ -122,12 +150,11 @@ def mixture(
     for shares in (source_shares, language_shares):
         if shares is not None and (min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9):
             raise ValueError("target shares must be positive and at most 1 together")
-    spark = docs.sparkSession
-    centres = find_topics(sample_texts(docs, SAMPLE_ROWS, SAMPLE_BYTES))
+    centres = find_topics(docs)
 
     def describe(column: pa.Array) -> list[pa.Array]:
         n, x = _profiles(column)
-        return [pa.array(np.where(n > 0, (x @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1), 0).astype(np.int32)), pa.array(n, pa.int64())]
+        return [pa.array(np.where(n > 0, _nearest(x, centres), 0).astype(np.int32)), pa.array(n, pa.int64())]
 
     def named(column: str, shares: Mapping[str, float] | None) -> list[str]:
         """The values with a target, or else those with ``LEAST_SHARE`` of the text, of which there can't be many."""

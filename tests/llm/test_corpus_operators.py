@@ -219,6 +219,12 @@ def test_mixture_brings_a_very_hot_source_to_its_target(spark):
     assert abs(kept.agg(F.avg((F.col("row.source") == "big").cast("int"))).first()[0] - 0.2) < 0.04
 
 
+def test_long_texts_have_topics(spark):
+    rows = [(i, " ".join(_words(i % 2, 40) * 500), "a", "en") for i in range(12)]
+    found = mixture(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"))
+    assert found.select("topic").distinct().count() == 2
+
+
 def test_odd_rows_come_out_once(spark, odd):
     docs = odd.withColumn("source", F.lit(None).cast("string")).withColumn("lang", F.lit("en"))
     benchmark = spark.createDataFrame([], "item_id long, text string")
