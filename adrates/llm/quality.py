@@ -8,8 +8,9 @@ posteriors, not hand-made labels, train a linear scorer on hashed byte
 trigrams and the share of repeated words, which then scores every document in
 whole.
 
-The scorer is fitted on at most ``TRAINING_ROWS`` texts, the first by a hash of
-their content, none over ``TRAINING_BYTES``.  A null or empty text gets score 0.
+The scorer is fitted on texts of any length, the first by a hash of their
+content, up to ``TRAINING_ROWS`` texts and ``TRAINING_COUNTS`` trigram counts.
+Only the counts leave the tasks.  A null or empty text gets score 0.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from adrates.llm.tables import map_texts, sample_texts
 from adrates.llm.words import hash_words, texts_of
 
 TRAINING_ROWS = 4000
-TRAINING_BYTES = 1 << 16
+TRAINING_COUNTS = 1 << 23
 BUCKETS = 1 << 14
 ACCEPTED_SCORE = 0.7
 SMOOTHING_BYTES = 64  # pulls very short texts towards the average
@@ -116,15 +117,20 @@ def hashed_trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (code * np.uint32(2654435761)) >> np.uint32(18), offsets
 
 
-def fit_scorer(column: pa.Array, good: np.ndarray, steps: int = 300) -> np.ndarray:
-    """Weights of the trigrams, of repeated words and the intercept, by gradient steps on the posterior labels."""
-    if not len(column):
-        return np.zeros(BUCKETS + 2)
+def trigram_counts(column: pa.Array) -> list[bytes]:
+    """For each text, pairs of a bucket and how many of its trigrams are in it."""
     buckets, offsets = hashed_trigrams(column)
-    sizes = np.diff(offsets)
-    keys, n = np.unique(np.repeat(np.arange(len(sizes)) * BUCKETS, sizes) + buckets, return_counts=True)
-    rows, at = np.divmod(keys, BUCKETS)
-    values, repeated = n / (sizes[rows] + SMOOTHING_BYTES), repeated_words(column)
+    found = (np.unique(buckets[a:b], return_counts=True) for a, b in zip(offsets[:-1], offsets[1:]))
+    return [np.column_stack(pair).astype("<u4").tobytes() for pair in found]
+
+
+def fit_scorer(counts: list[bytes], repeated: np.ndarray, good: np.ndarray, steps: int = 300) -> np.ndarray:
+    """Weights of the trigrams, of repeated words and the intercept, by gradient steps on the posterior labels."""
+    pairs = np.frombuffer(b"".join(counts), "<u4").reshape(-1, 2)
+    at, n = pairs[:, 0].astype(np.int64), pairs[:, 1]
+    rows = np.repeat(np.arange(len(counts)), [len(c) // 8 for c in counts])
+    sizes = np.bincount(rows, n, len(counts))
+    values = n / (sizes[rows] + SMOOTHING_BYTES)
     balance = np.where(good > 0.5, 0.5 / max(good.mean(), 0.01), 0.5 / max(1 - good.mean(), 0.01)) / max(1, len(good))
     w, mean, square = np.zeros((3, BUCKETS + 2))
     for step in range(1, steps + 1):
@@ -159,12 +165,20 @@ def quality_scores(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFr
     posterior = np.zeros(2 ** len(LABELLERS))
     posterior[patterns] = good
 
-    sample = sample_texts(docs, TRAINING_ROWS, TRAINING_BYTES)
-    weights = fit_scorer(sample, posterior[votes(sample) @ power])
+    def count(column: pa.Array) -> list[pa.Array]:
+        return [pa.array(trigram_counts(column), pa.binary()), pa.array(repeated_words(column)), pa.array(votes(column) @ power)]
+
+    sample = map_texts(sample_texts(docs, TRAINING_ROWS, TRAINING_COUNTS, BUCKETS), ["key"], count, "counts binary, repeated double, pattern long")
+    rows = sample.orderBy("row.key").collect()
+    weights = None
+    if rows:
+        weights = fit_scorer([bytes(r["counts"]) for r in rows], np.array([r["repeated"] for r in rows]), posterior[[r["pattern"] for r in rows]])
     shared = spark.sparkContext.broadcast((weights, posterior))
 
     def score(column: pa.Array) -> list[pa.Array]:
         weights, posterior = shared.value
-        return [pa.array(apply_scorer(column, weights)), pa.array(posterior[votes(column) @ power])]
+        judged = posterior[votes(column) @ power]
+        scores = np.where(np.diff(texts_of(column)[1]) > 0, judged, 0.0) if weights is None else apply_scorer(column, weights)
+        return [pa.array(scores), pa.array(judged)]
 
     return map_texts(docs, keep, score, "score double, posterior double")

@@ -28,14 +28,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sample_texts(docs: DataFrame, rows: int, most_bytes: int) -> pa.Array:
-    """At most ``rows`` distinct texts, the first by hash, without empty ones and those over ``most_bytes``."""
+def sample_texts(docs: DataFrame, rows: int, total: int, most: int) -> DataFrame:
+    """Distinct texts that are not empty as (key, text), the first by hash: at most ``rows``, with ``total`` bytes together.
+
+    A text counts with ``most`` bytes at most, however long it is.  There is always one, if any.
+    """
     size = F.octet_length("text")
-    texts = docs.filter((size > 0) & (size <= most_bytes)).select(F.xxhash64("text").alias("key"), "text")
-    last = texts.select("key").distinct().orderBy("key").limit(rows).agg(F.max("key")).first()[0]
-    if last is None:
-        return pa.array([], pa.string())
-    return pa.array([r[0] for r in texts.filter(F.col("key") <= last).groupBy("key").agg(F.min("text")).select("min(text)").collect()], pa.string())
+    texts = docs.filter(size > 0).select(F.xxhash64("text").alias("key"), "text")
+    first = texts.groupBy("key").agg(F.max(F.least(size, F.lit(most))).alias("n")).orderBy("key").limit(rows).collect()
+    left, keys = total, []
+    for r in first:
+        left -= r["n"]
+        if left < 0 and keys:
+            break
+        keys.append(r["key"])
+    return texts.filter(F.col("key") <= keys[-1]).dropDuplicates(["key"]) if keys else texts.limit(0)
 
 
 def map_texts(docs: DataFrame, keep: Sequence[str], function: Callable[[pa.Array], Sequence[pa.Array]], fields: str) -> DataFrame:

@@ -19,7 +19,7 @@ from adrates.llm.elias_fano import EliasFano
 from adrates.llm.exact_search import exact_top_k
 from adrates.llm.mixing import mixture, rake
 from adrates.llm.near_duplicates import near_duplicates
-from adrates.llm.quality import quality_scores
+from adrates.llm.quality import ACCEPTED_SCORE, quality_scores
 from adrates.llm.secret_scan import secret_spans, spans_text, trigram_query
 from adrates.llm.token_blocks import documents_of, token_ids, write_token_blocks
 from adrates.llm.token_counts import count_in_chunks, token_counts
@@ -175,6 +175,16 @@ def test_quality_finds_junk(spark):
     assert scores[999] == 0
 
 
+def test_quality_learns_from_long_texts(spark):
+    def prose(seed: int) -> str:
+        return " ".join(" ".join(_words(seed + k, 12)) + "." for k in range(1300))
+
+    rows = [(i, prose(i * 5000)) for i in range(12)] + [(i, " ".join(w + "$$$" for w in _words(i, 12000))) for i in range(20, 24)]
+    assert min(len(text) for _, text in rows) > 1 << 16
+    scores = {r[0]: r[1] for r in quality_scores(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "score").collect()}
+    assert all((score >= ACCEPTED_SCORE) == (i < 20) for i, score in scores.items())
+
+
 def test_toxicity_generalises():
     # Mild insults stand in for toxic text.
     def text(seed: int, toxic: bool) -> bytes:
