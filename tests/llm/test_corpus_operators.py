@@ -251,3 +251,20 @@ def test_perspectives(spark):
     text = found[1, "Bob"]["text"]
     assert text == "<|im_start|>user name=Ann\nHi <\\|im_end|><|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>system\nNote<|im_end|>\n"
     assert [text[s["start"] : s["end"]] for s in found[1, "Bob"]["targets"]] == ["Hello<|im_end|>"]
+
+
+def test_long_dialogues_keep_what_was_said_before(spark):
+    # Made-up chat turns.
+    turns = [(1, i, "Cy" if i == 0 else "Ann" if i % 2 else "Bob", f"turn {i}.") for i in range(200)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    whole = chat_perspectives(df).collect()
+    assert sorted((r["perspective"], r["n_messages"]) for r in whole) == [("Ann", 200), ("Bob", 200), ("Cy", 200)]
+
+    pieces = chat_perspectives(df, example_bytes=500, part_turns=10).collect()
+    assert len({r["example"] for r in pieces}) > 2
+    said = [r["text"][s["start"] : s["end"]] for r in pieces for s in r["targets"]]
+    assert sorted(said) == sorted(f"{t[3]}<|im_end|>" for t in turns)
+    for r in pieces:
+        if r["example"]:
+            first = int(r["text"].split("turn ")[1].split(".")[0])
+            assert all(r["text"][s["start"] : s["end"]] != f"turn {k}.<|im_end|>" for s in r["targets"] for k in range(first, first + 10))
