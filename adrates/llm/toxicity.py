@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are made from labelled texts.  Both hold the same
-ordinary text.  The toxic one adds the terms that mark toxic texts: those in at
+ordinary texts, the first by hash.  The toxic one adds the terms that mark toxic texts: those in at
 least ``TERM_SHARE`` of them and much rarer elsewhere.  Every document is cut
 into short overlapping windows, and each is compressed with either dictionary.
 The bytes that the toxic one saves, over all windows, give the score; its
@@ -15,6 +15,7 @@ two labels to learn from, the score is the share of toxic labels, or 0.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
@@ -85,8 +86,8 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, prior: float) -> Toxici
     n, m = map(len, by_label)
     terms = [w for w, c in toxic.items() if c >= max(2, TERM_SHARE * m) and c / m > 10 * (ordinary[w] + 1) / n]
     terms.sort(key=lambda w: (toxic[w], w))
-    each = max(64, ORDINARY_BYTES // n)
-    common = b"".join(t[:each] for t in by_label[0])[:ORDINARY_BYTES].ljust(8)
+    by_hash = sorted(by_label[0], key=lambda t: hashlib.blake2b(t).digest())
+    common = b"\n".join(by_hash)[:ORDINARY_BYTES].ljust(8)
     model = ToxicityModel(common, common + b"  " + b"  ".join(terms) + b"  ", np.zeros(4))
     weights = np.where(labels == 1, prior / max(labels.mean(), 1e-9), (1 - prior) / max(1 - labels.mean(), 1e-9))
     model.coefficients = fit_dense(np.array([model.features(t) for t in texts]), labels, weights)

@@ -200,6 +200,13 @@ def test_toxicity_generalises():
     assert 0 <= model.score([b""])[0] < 0.5
 
 
+def test_ordinary_dictionary_holds_whole_texts_from_all_over():
+    texts = sorted(" ".join(_words(i, 80)).encode() for i in range(400))
+    model = fit_toxicity([*texts, b"idiot", b"pathetic idiot"], np.array([0] * 400 + [1, 1]), prior=0.1)
+    held = [i for i, t in enumerate(texts) if t in model.ordinary]
+    assert len(held) > 20 and min(held) < 100 and max(held) > 300
+
+
 def test_raking_meets_both_margins():
     fitted = rake(np.array([[30.0, 10.0], [20.0, 40.0]]), [np.array([0.5, 0.5]), np.array([0.3, 0.7])])
     assert np.allclose(fitted.sum(axis=1), 0.5) and np.allclose(fitted.sum(axis=0), [0.3, 0.7])
