@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,10 +71,10 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int, chunk_chars: int =
 
     def count(column: pa.Array) -> list[pa.Array]:
         library = load_tokenizer(shared.value)
-        texts = column.fill_null("").to_pylist()
-        short = iter(library.encode([t for t in texts if len(t) <= chunk_chars]))
-        n = [len(next(short)) // 4 if len(t) <= chunk_chars else count_in_chunks(t, library.encode_with_offsets, chunk_chars) for t in texts]
-        return [pa.array(np.diff(texts_of(column)[1])), pa.array(n, pa.int64())]
+        long = np.array(pc.greater(pc.utf8_length(column.fill_null("")), chunk_chars))
+        n = np.diff(library.encode(pc.if_else(long, "", column)).offsets.to_numpy()).astype(np.int64)
+        n[long] = [count_in_chunks(text, library.encode_with_offsets, chunk_chars) for text in column.filter(long).to_pylist()]
+        return [pa.array(np.diff(texts_of(column)[1])), pa.array(n)]
 
     counted = map_texts(docs, ["doc_id"], count, "n_bytes long, n_tokens long")
     return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from adrates.llm.mixing import mixture, rake
 from adrates.llm.near_duplicates import near_duplicates
 from adrates.llm.quality import ACCEPTED_SCORE, quality_scores
 from adrates.llm.secret_scan import secret_spans, spans_text, trigram_query
-from adrates.llm.token_blocks import documents_of, token_ids, write_token_blocks
+from adrates.llm.token_blocks import Block, documents_of, write_token_blocks
 from adrates.llm.token_counts import count_in_chunks, token_counts
 from adrates.llm.tokenizer import JsonTokenizer, tokenizer_path
 from adrates.llm.toxicity import fit_toxicity
@@ -50,7 +51,10 @@ def test_pieces_encode_like_whole_texts(tokenizer):
     rng = random.Random(3)
     parts = [*" \t\n\r\x1c\x85\xa0 　ab1é!.日😀", "  ", "'ll", "<|endoftext|>", " x"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
-    assert tokenizer.encode(texts) == tokenizer._encode(texts)
+    texts += ["plain words only", "one\nline break", " ", "ends in a space ", None]
+    expected = [tokenizer.library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == expected
+    assert tokenizer.encode(pa.array(texts)[-5:]).to_pylist() == expected[-5:]
 
 
 def test_chunks_count_like_whole_texts(tokenizer):
@@ -73,9 +77,13 @@ def test_token_counts_and_blocks(spark, odd, tokenizer):
         ids = np.array([*expected[row["doc_id"]], 2], "<u4")
         assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
-    block = blocks.filter("size(doc_ids) > 1").first().asDict()
-    for k, doc_id in enumerate(block["doc_ids"]):
-        assert token_ids(block, k).tolist() == [*expected[doc_id], 2]
+    read = [Block(row.asDict(recursive=True)) for row in blocks.collect()]
+    assert max(map(len, read)) > 1
+    for block in read:
+        for k in range(len(block)):
+            assert block.token_ids(k).tolist() == [*expected[block.doc_id(k)], 2]
+    far = spark.createDataFrame([(i, "a b") for i in (-(1 << 63), -5, 7, (1 << 63) - 1)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in documents_of(write_token_blocks(far, path, 2)).collect()) == [-(1 << 63), -5, 7, (1 << 63) - 1]
     assert documents_of(write_token_blocks(odd.limit(0), path, 2)).count() == 0
 
 
