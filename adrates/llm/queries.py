@@ -10,6 +10,7 @@ from adrates.llm.decontamination import benchmark_overlap
 from adrates.llm.exact_search import exact_top_k
 from adrates.llm.mixing import mixture
 from adrates.llm.near_duplicates import near_duplicates
+from adrates.llm.packing import pack_documents, pieces_of
 from adrates.llm.quality import ACCEPTED_SCORE, quality_scores
 from adrates.llm.secret_scan import BASE_KINDS, secret_spans, spans_text
 from adrates.llm.tables import read_table
@@ -17,9 +18,11 @@ from adrates.llm.token_blocks import documents_of, write_token_blocks
 from adrates.llm.token_counts import token_counts
 from adrates.llm.tokenizer import tokenizer_path
 from adrates.llm.toxicity import toxicity_scores, train_toxicity
+from adrates.llm.whitening import whiten
 
 BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
+WINDOW_END_ID = 0
 
 
 def token_block_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +86,20 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations from every speaker's side."""
     return chat_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading principal components of every embedding, each scaled to variance one."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    model, whitened = whiten(vectors, components=4)
+    each = whitened.select(F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = [] if model is None else (model.variances / model.total_variance).tolist()
+    explained = F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "at")
+    n, error = (0, 0.0) if model is None else (model.n, model.identity_error)
+    whole = (F.lit(n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), *whole)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training windows and list each piece as read back from them."""
+    return pieces_of(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_BPE), WINDOW_END_ID))
