@@ -3,20 +3,21 @@
 A document is its set of distinct five-word shingles (words between ASCII white
 space, A-Z as a-z; a shorter text is one shingle).  Texts with equal sets form
 a class, of which one goes on.  Each of ``TREES`` orders sorts all signatures
-from another place on.  In an order, a document's candidates are the
-``NEIGHBOURS`` that follow it, as they share the longest prefix with it.  In
-sparse regions that may be just ``LEAST_DEPTH`` hashes; in dense ones it is as
-deep as the signatures allow.  Candidates whose signatures agree well enough
-are confirmed on the full sets, and the links that hold give the components.
-
-Documents that share ``LEAST_DEPTH`` hashes in an order are a region.  Where a
-region goes beyond the neighbours and its documents are still in several
-components, all its pairs across components are compared too.  So every pair
-that shares a region is either compared or in one component already.
-
-A pair of similarity 0.85 shares a region in at least one order with
-probability 0.99999.  Orders are sorted across partitions and regions are dealt
-out in blocks, so no region or group of copies has to fit in one task.
+from another place on.  Documents that share the first ``DEPTHS[0]`` hashes of an
+order are a region.  A document's candidates are the ``NEIGHBOURS`` that follow it
+in its region, as they share the longest prefix with it, and the region's first.
+Candidates whose signatures agree well enough are confirmed on the full sets,
+and the links that hold give the components.
+
+Where a region's documents are still in several components, all its pairs
+across components are compared too.  So every pair that shares a region is
+either compared or in one component already.  Only regions that would take more
+than ``MOST_PAIRS`` comparisons are first divided by more hashes, up to the last of ``DEPTHS``.
+
+A pair of similarity 0.85 shares a region of four hashes in at least one order
+with probability 0.99999, and one of eight hashes with 0.994.  Orders are sorted
+across partitions and regions are dealt out in blocks, so no region or group of
+copies has to fit in one task.
 
 A null text, or one without words, has no shingles and no links.  Rows without
 ``doc_id`` get no component.  Texts that share a ``doc_id`` are one document.
@@ -39,9 +40,11 @@ SHINGLE_WORDS = 5
 TREES = 16
 STEP = 8  # hashes from one order's start to the next
 DEPTH = 16  # hashes an order sorts by
-LEAST_DEPTH = 4
-NEIGHBOURS = 10
+DEPTHS = (4, 6, 8)  # hashes that make a region; more only where it is dense
+NEIGHBOURS = 2
+MOST_PAIRS = 1 << 26
 BLOCK = 256  # documents of a region that one step compares with as many others
+BLOCK_SHINGLES = 1 << 22  # that these documents have together
 HASHES = TREES * STEP
 KEY_BYTES = 1 + 2 * DEPTH
 
@@ -80,8 +83,9 @@ def _describe(column: pa.Array) -> list[pa.Array]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of near rows in sorted order; unless ``last``, also the rows at either end."""
-    keys, ids = np.zeros((0, KEY_BYTES), np.uint8), np.zeros(0, np.int64)
+    """Candidate pairs of rows in sorted order; unless ``last``, also the rows at either end."""
+    region = slice(1 + 2 * DEPTHS[0])
+    keys, ids, firsts = np.zeros((0, KEY_BYTES), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)
     ends: list[tuple[np.ndarray, np.ndarray]] = []
 
     def made(**columns) -> pa.RecordBatch:
@@ -89,6 +93,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.Re
         kinds = {"a": pa.int64(), "b": pa.int64(), "key": pa.binary(), "id": pa.int64()}
         return pa.RecordBatch.from_pydict({k: pa.array(columns[k], t) if k in columns else pa.nulls(n, t) for k, t in kinds.items()})
 
+    def pairs(a: np.ndarray, b: np.ndarray, kept: np.ndarray) -> pa.RecordBatch:
+        kept = kept & (a != b)
+        return made(a=np.minimum(a, b)[kept], b=np.maximum(a, b)[kept])
+
     for batch in batches:
         held = len(ids)
         new = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
@@ -96,11 +104,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.Re
         if not ends:
             ends.append((keys[:NEIGHBOURS], ids[:NEIGHBOURS]))
         for gap in range(1, NEIGHBOURS + 1):
-            first = max(0, held - gap)
-            a, b, top = ids[first : max(first, len(ids) - gap)], ids[first + gap :], slice(1 + 2 * LEAST_DEPTH)
-            near = (keys[first : first + len(a), top] == keys[first + gap :, top]).all(axis=1) & (a != b)
-            yield made(a=np.minimum(a, b)[near], b=np.maximum(a, b)[near])
-        keys, ids = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:]
+            low = max(0, held - gap)
+            a, b = ids[low : max(low, len(ids) - gap)], ids[low + gap :]
+            yield pairs(a, b, (keys[low : low + len(a), region] == keys[low + gap :, region]).all(axis=1))
+        # Each row's first of its region: a new one where the prefix changes.
+        opens = np.append(True, (keys[1:, region] != keys[:-1, region]).any(axis=1))[: len(ids)]
+        at = np.maximum.accumulate(np.where(opens, np.arange(len(ids)), 0))
+        firsts = np.where((at == 0) & (held > 0), firsts[0] if held else 0, ids[at])
+        yield pairs(firsts[held:], ids[held:], np.ones(len(ids) - held, bool))
+        keys, ids, firsts = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:], firsts[-NEIGHBOURS:]
     if ends and not last:
         ends.append((keys, ids))
         rows = {(k.tobytes(), i) for some in ends for k, i in zip(some[0], some[1].tolist(), strict=True)}
@@ -128,7 +140,7 @@ def _across(agreeing: float, linked: Callable[[bytes, bytes], bool]) -> Callable
         others, found = np.flatnonzero(~stray), []
         for k in np.flatnonzero(stray).tolist():
             same = signatures[others] == signatures[k]
-            earlier = same[:, :order, :LEAST_DEPTH].all(axis=2).any(axis=1)  # compared in that order's region
+            earlier = same[:, :order, : DEPTHS[-1]].all(axis=2).any(axis=1)  # compared in that order's region
             near = others[(np.count_nonzero(same, axis=(1, 2)) >= agreeing) & ~earlier & (roots[others] != roots[k])]
             met = set()
             for m in near.tolist():
@@ -140,22 +152,39 @@ def _across(agreeing: float, linked: Callable[[bytes, bytes], bool]) -> Callable
     return run
 
 
+def _open_regions(rooted: DataFrame) -> DataFrame:
+    """Members of all regions whose documents are in several components, with the region's sizes."""
+    order = lambda t: F.struct(F.unhex(F.lit(f"{t:02x}")).alias("order"), F.substring("signature", 1 + 2 * STEP * t, 2 * DEPTHS[-1]).alias("hashes"))
+    rows = rooted.select("id", "root", "n_shingles", F.explode(F.array(*map(order, range(TREES)))).alias("key"))
+    found = None
+    for depth in DEPTHS:
+        rows = rows.withColumn("region", F.concat("key.order", F.substring("key.hashes", 1, 2 * depth)))
+        sizes = rows.groupBy("region", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")).groupBy("region")
+        sizes = sizes.agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.sum("shingles").alias("shingles"), F.max_by("root", F.struct("n", "root")).alias("main"))
+        members = stored(rows.join(sizes.filter((F.col("size") > NEIGHBOURS + 1) & (F.col("size") > F.col("most"))), "region"), "regions")
+        dense = (F.col("size") - F.col("most")) * F.col("size") > (MOST_PAIRS if depth < DEPTHS[-1] else (1 << 63) - 1)
+        now = members.filter(~dense).drop("key", "n_shingles")
+        found = now if found is None else found.union(now)
+        rest = members.filter(dense)
+        if rest.isEmpty():
+            break
+        rows = rest.select("id", "root", "n_shingles", "key")
+    return found
+
+
 def links_across(classes: DataFrame, roots: DataFrame, full_sets: Callable[[DataFrame], DataFrame], agreeing: float, linked: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """Links (a, b) between different components in regions larger than the neighbours reach.
+    """Links (a, b) between different components within a region.
 
     One side of such a link is a stray, outside the region's largest component.
     Blocks of strays meet blocks of the whole region, so a region with few
     strays costs little more than its size.
     """
-    rooted = classes.join(roots, classes.id == roots.node, "left").select("id", "signature", F.coalesce("root", "id").alias("root"))
-    regions = [F.concat(F.unhex(F.lit(f"{t:02x}")), F.substring("signature", 1 + 2 * STEP * t, 2 * LEAST_DEPTH)) for t in range(TREES)]
-    rows = rooted.select("id", "root", F.explode(F.array(*regions)).alias("region"))
-    sizes = rows.groupBy("region", "root").agg(F.count("*").alias("n")).groupBy("region")
-    sizes = sizes.agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"))
-    members = stored(rows.join(sizes.filter((F.col("size") > NEIGHBOURS + 1) & (F.col("size") > F.col("most"))), "region"), "regions")
+    rooted = classes.join(roots, classes.id == roots.node, "left").select("id", "signature", "n_shingles", F.coalesce("root", "id").alias("root"))
+    members = _open_regions(rooted)
     contents = full_sets(members.select("id").distinct()).join(classes.select("id", "signature"), "id")
 
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    # As many blocks as keep both the documents and the shingles of one in bounds.
+    blocks = lambda n: F.greatest(F.ceil(n / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     whole, strays = blocks(F.col("size")), blocks(F.col("size") - F.col("most"))
     own = lambda n: F.array(F.pmod(F.xxhash64("id"), n).cast("int"))
     every = lambda n: F.sequence(F.lit(0), n - 1)
@@ -195,7 +224,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     described = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"], _describe, "n_shingles long, set_key binary, signature binary")
     described = stored(described.select("row.doc_id", "n_shingles", "set_key", "signature"), "signatures")
-    classes = described.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"))
+    classes = described.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles"))
     classes = stored(classes, "classes")
 
     share = percent / 100

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from adrates.llm import near_duplicates as near_duplicates_module
 from adrates.llm.chat_perspectives import chat_perspectives
 from adrates.llm.decontamination import benchmark_overlap
 from adrates.llm.elias_fano import EliasFano
@@ -132,6 +133,29 @@ def test_a_single_link_into_a_large_group_is_found(spark):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("most_pairs", [near_duplicates_module.MOST_PAIRS, 1 << 12])
+def test_components_match_brute_force(spark, monkeypatch, most_pairs):
+    """A template's pages, some near each other, among a large group of near copies."""
+    monkeypatch.setattr(near_duplicates_module, "MOST_PAIRS", most_pairs)
+    rng, texts = random.Random(12), []
+    for seed, n, edits in ((13, 250, 8), (14, 250, 1), (15, 60, 4)):
+        base = _words(seed, 200)
+        for i in range(n):
+            text = [*base]
+            for _ in range(rng.randint(0, edits)):
+                text[rng.randrange(200)] = f"edit{rng.randrange(40)}"
+            texts.append(text)
+    sets = [{tuple(t[k : k + 5]) for k in range(196)} for t in texts]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r["component_id"] for r in near_duplicates(docs, 85).orderBy("doc_id").collect()] == root
+
+
 def test_exact_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = np.round(rng.normal(size=(600, 8)), 1)
