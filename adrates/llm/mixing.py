@@ -7,6 +7,10 @@ its fitted share over its own, and documents are kept with a probability in
 proportion to it, decided by a hash of ``doc_id``.  The largest weight keeps
 all, so the sample has the fitted shares.  They are logged beside the targets.
 
+A few documents that alone could meet a target would make the sample tiny.  So
+no weight goes beyond what leaves ``LEAST_KEPT`` of all tokens in the sample;
+the fit spreads the rest over the other cells, and may end short of such a target.
+
 Target shares can be given for sources, languages and topics.  Those that are
 not named share what the targets leave.  Without given targets, every source and
 language with ``LEAST_SHARE`` of the text has its own: shares move towards equal
@@ -36,6 +40,7 @@ from adrates.llm.words import hash_words, texts_of
 SOURCE_SHARE = 0.2
 LEAST_SHARE = 0.01
 EVENNESS = 0.9
+LEAST_KEPT = 1 / 3
 TOPICS = 6
 STEPS = 25  # of k-means, at most
 _UNIT = 1 << 20  # sums of whole numbers don't depend on their order
@@ -94,16 +99,17 @@ def find_topics(docs: DataFrame, topics: int = TOPICS, steps: int = STEPS) -> np
     return centres
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], steps: int = 500, tolerance: float = 1e-9) -> np.ndarray:
-    """Scale an array of counts until its sums along each axis have the target shares."""
+def rake(cells: np.ndarray, targets: list[np.ndarray], most: float = np.inf, steps: int = 500, tolerance: float = 1e-9) -> np.ndarray:
+    """Scale an array of counts until its sums along each axis have the target shares, no cell by more than ``most``."""
     fitted = cells / cells.sum()
+    largest = fitted * most if np.isfinite(most) else np.full(cells.shape, np.inf)
     for _ in range(steps):
         before = fitted
         for axis, target in enumerate(targets):
             others = tuple(k for k in range(cells.ndim) if k != axis)
             now = fitted.sum(axis=others)
             shape = [-1 if k == axis else 1 for k in range(cells.ndim)]
-            fitted = fitted * np.divide(target, now, out=np.zeros_like(now), where=now > 0).reshape(shape)
+            fitted = np.minimum(largest, fitted * np.divide(target, now, out=np.zeros_like(now), where=now > 0).reshape(shape))
         if abs(fitted - before).max() < tolerance:
             break
     return fitted / fitted.sum()
@@ -142,6 +148,7 @@ def mixture(
     source_shares: Mapping[str, float] | None = None,
     language_shares: Mapping[str, float] | None = None,
     topic_shares: Sequence[float] | None = None,
+    least_kept: float = LEAST_KEPT,
 ) -> DataFrame:
     """The columns ``keep`` of each document as ``row``, with topic, n_tokens, weight, probability and kept.
 
@@ -183,7 +190,7 @@ def mixture(
         by_axis = [share.sum(axis=tuple({0, 1, 2} - {k})) for k in range(3)]
         given = [shares and list(shares.values()) for shares in (source_shares, language_shares)]
         targets = [_targets(*x) for x in zip(by_axis, [*given, topic_shares], [_capped, _evened, _evened], strict=True)]
-        fitted = rake(counts, targets)
+        fitted = rake(counts, targets, most=1 / least_kept)
         weights = np.divide(fitted, share, out=np.ones(shape), where=share > 0)
         for axis, (name, target) in enumerate(zip(("source", "language", "topic"), targets)):
             reached = fitted.sum(axis=tuple({0, 1, 2} - {axis}))
