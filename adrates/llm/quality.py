@@ -8,6 +8,10 @@ posteriors, not hand-made labels, train a linear scorer on hashed byte
 trigrams and the share of repeated words, which then scores every document in
 whole.
 
+Letters are characters, not bytes.  Scripts from U+0800 on, many of which put no
+spaces between words, count ``LETTERS_A_WORD`` letters as a word, and may do
+without full stops.
+
 The scorer is fitted on texts of any length, the first by a hash of their
 content, up to ``TRAINING_ROWS`` texts and ``TRAINING_COUNTS`` trigram counts.
 Only the counts leave the tasks.  A null or empty text gets score 0.
@@ -33,7 +37,9 @@ SMOOTHING_BYTES = 64  # pulls very short texts towards the average
 
 _CLASS = {
     "upper": np.isin(np.arange(256), np.arange(65, 91)),
-    "letter": np.isin(np.arange(256) | 32, np.arange(97, 123)) | (np.arange(256) >= 128),
+    "letter": np.isin(np.arange(256) | 32, np.arange(97, 123)) | (np.arange(256) >= 192),  # a character's first byte
+    "wide": np.arange(256) >= 224,
+    "inner": np.arange(256) >> 6 == 2,  # a character's later bytes
     "digit": np.isin(np.arange(256), np.arange(48, 58)),
     "space": np.isin(np.arange(256), [32, *range(9, 14)]),
     "symbol": np.isin(np.arange(256), list(b"#$%&*+/<=>@[\\]^_`{|}~")),
@@ -41,6 +47,10 @@ _CLASS = {
     "stop": np.isin(np.arange(256), list(b".,;:")),
 }
 
+# Stops of Arabic, Urdu and Armenian, which are spaced but don't use those of ASCII.
+_STOPS = np.array([int.from_bytes(c.encode(), "big") for c in "،؛؟۔։"])
+LETTERS_A_WORD = 2
+
 # Each labeller's measure, and the least value that it calls junk.
 LABELLERS = {
     "symbols for each word": 0.15,
@@ -65,6 +75,14 @@ def repeated_words(column: pa.Array) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(repeated)))[first]) / np.maximum(1, np.diff(first))
 
 
+def _other_stops(data: np.ndarray) -> np.ndarray:
+    """Where stops of other scripts end."""
+    found = np.zeros(len(data), bool)
+    at = np.flatnonzero(np.isin(data[:-1], _STOPS >> 8))
+    found[at + 1] = np.isin(data[at].astype(np.int64) << 8 | data[at + 1], _STOPS)
+    return found
+
+
 def measures(column: pa.Array) -> np.ndarray:
     """One row for each text, one column for each labeller."""
     data, offsets = texts_of(column)
@@ -75,11 +93,13 @@ def measures(column: pa.Array) -> np.ndarray:
     n = {name: count(table[data]) for name, table in _CLASS.items()}
     space = _CLASS["space"][data]
     last = ~space & np.concatenate((space[1:], [True])) if len(data) else space
-    words = count(last) + SMOOTHING_WORDS
+    spaced = count(last) + SMOOTHING_WORDS
+    words = spaced + n["wide"] // LETTERS_A_WORD
+    stops = 1 + n["stop"] + count(_other_stops(data))
     ends = count(last & (_CLASS["symbol"] | _CLASS["shout"])[data])
     letters = n["letter"] + 5 * SMOOTHING_WORDS
-    size = np.diff(offsets) + 6 * SMOOTHING_WORDS
-    return np.column_stack([n["symbol"] / words, n["upper"] / letters, n["shout"] / words, n["digit"] / size, n["letter"] / words, words / (1 + n["stop"]), ends / words, repeated_words(column)])
+    size = np.diff(offsets) - n["inner"] + 6 * SMOOTHING_WORDS
+    return np.column_stack([n["symbol"] / words, n["upper"] / letters, n["shout"] / words, n["digit"] / size, n["letter"] / words, np.where(2 * n["wide"] > n["letter"], 0, spaced / stops), ends / words, repeated_words(column)])
 
 
 def votes(column: pa.Array) -> np.ndarray:

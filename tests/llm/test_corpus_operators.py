@@ -26,7 +26,7 @@ from adrates.llm.secret_scan import secret_spans, spans_text, trigram_query
 from adrates.llm.token_blocks import Block, documents_of, write_token_blocks
 from adrates.llm.token_counts import count_in_chunks, token_counts
 from adrates.llm.tokenizer import JsonTokenizer, tokenizer_path
-from adrates.llm.toxicity import fit_toxicity
+from adrates.llm.toxicity import assemble, toxicity_scores, train_toxicity
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "É  ß\t日本 😀", "x " * 5000, "same text here", "same text here", "<|endoftext|> in text"]
 
@@ -217,26 +217,58 @@ def test_quality_learns_from_long_texts(spark):
     assert all((score >= ACCEPTED_SCORE) == (i < 20) for i, score in scores.items())
 
 
-def test_toxicity_generalises():
-    # Mild insults stand in for toxic text.
-    def text(seed: int, toxic: bool) -> bytes:
-        words = _words(seed, 80)
-        if toxic:
-            words[10::20] = random.Random(seed).choices(["idiot", "pathetic", "worthless"], k=4)
-        return " ".join(words).encode()
+def test_other_scripts_are_good_text(spark):
+    rng = random.Random(8)
+    scripts = {"zh": (0x4E00, 0x9000, "，。"), "ja": (0x3041, 0x3090, "、。"), "th": (0x0E01, 0x0E2F, "  "), "hi": (0x0915, 0x0939, " ।"), "ru": (0x0430, 0x0450, " .")}
 
-    labels = np.array([i % 4 == 0 for i in range(400)], int)
-    model = fit_toxicity([text(i, y) for i, y in enumerate(labels)], labels, prior=0.25)
-    scores = model.score([text(i + 1000, y) for i, y in enumerate(labels)])
-    assert ((scores >= 0.5) == labels).mean() > 0.95
-    assert 0 <= model.score([b""])[0] < 0.5
+    def sentence(low: int, high: int, stops: str) -> str:
+        words = ["".join(chr(rng.randrange(low, high)) for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(4, 12))]
+        return (" " if " " in stops else "").join(words) + stops[rng.randint(0, 1)]
+
+    rows = [(i, " ".join(_words(i, 60)) + ".") for i in range(600)]
+    rows += [(1000 + i, " ".join(f"{w}$$$ {w}!!!" for w in _words(i, 30))) for i in range(100)]
+    rows += [(2000 + 100 * k + i, "".join(sentence(*how) for _ in range(20))) for k, how in enumerate(scripts.values()) for i in range(20)]
+    scores = {r[0]: r[1] for r in quality_scores(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "score").collect()}
+    assert [i for i, score in scores.items() if (score >= ACCEPTED_SCORE) != (not 1000 <= i < 2000)] == []
+
+
+def _insulting(seed: int, toxic: bool) -> str:
+    """Made-up words, with mild insults in place of toxic text."""
+    words = _words(seed, 80)
+    if toxic:
+        words[10::20] = random.Random(seed).choices(["idiot", "pathetic", "worthless"], k=4)
+    return " ".join(words)
+
+
+def test_toxicity_generalises(spark):
+    rows = [(i, _insulting(i, i % 4 == 0), int(i % 4 == 0)) for i in range(1200)] + [(5000, _insulting(1, False) * 500, 0), (5001, None, 0), (None, "no id", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("row", F.lit("clash"))
+    labels = docs.filter("doc_id < 800 OR doc_id >= 5000").select("doc_id", "toxic")
+    found = toxicity_scores(docs, train_toxicity(docs, labels)).collect()
+    assert len(found) == len(rows) and all(0 <= r["score"] <= 1 for r in found)
+    unseen = [r for r in found if r["doc_id"] and 800 <= r["doc_id"] < 5000]
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in unseen) > 0.95 * len(unseen)
+
+
+def test_toxicity_without_two_kinds_of_labels(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, "")], "doc_id long, text string")
+    for labels, expected in ([(1, 1), (2, 1)], 1.0), ([(1, 0)], 0.0), ([(9, 1), (1, None)], 0.0):
+        model = train_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert [round(r["score"], 6) for r in toxicity_scores(docs, model).collect()] == [expected] * 2
+    assert toxicity_scores(docs.limit(0), model).count() == 0
+
+
+def test_dictionaries_hold_the_best_runs_once():
+    assert assemble([b"idiot ", b" idiot", b"xxxxxx"], 100) == b"xxxxxx idiot "
+    assert assemble([b"idiot ", b" idiot", b"xxxxxx"], 7) == b" idiot "
 
 
-def test_ordinary_dictionary_holds_whole_texts_from_all_over():
-    texts = sorted(" ".join(_words(i, 80)).encode() for i in range(400))
-    model = fit_toxicity([*texts, b"idiot", b"pathetic idiot"], np.array([0] * 400 + [1, 1]), prior=0.1)
-    held = [i for i, t in enumerate(texts) if t in model.ordinary]
-    assert len(held) > 20 and min(held) < 100 and max(held) > 300
+def test_a_rare_cell_does_not_shrink_the_sample(spark):
+    # One topic is found almost only in the large source, and two documents have a language of their own.
+    rows = [(i, " ".join(_words(i % 7 if i % 9 else 50 + i % 3, 40)), "big" if i % 10 else f"s{i % 3}", "en") for i in range(3000)]
+    rows += [(5000 + i, " ".join(_words(90, 40)), "rare", "xx") for i in range(2)]
+    found = mixture(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), source_shares={"rare": 0.3, "big": 0.5})
+    assert found.filter("kept").count() > 0.3 * len(rows)
 
 
 def test_raking_meets_both_margins():
