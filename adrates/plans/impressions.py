@@ -49,7 +49,7 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _viewed_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    viewed = _outcomes(spark, data_dir).filter(F.col("viewed"))
+    viewed = _outcomes(spark, data_dir, ["p"]).filter(F.col("viewed"))
     dim = placements(spark, data_dir).select(F.col("placement").alias("_placement"), "category")
     return viewed.join(dim, F.col("p") == F.col("_placement"), "inner")
 
@@ -142,7 +142,7 @@ def placement_traffic_anomalies(
     hours = int((end - start).total_seconds() // 3600)
     start_ms = int(start.timestamp() * 1000)
     end_ms = int(end.timestamp() * 1000)
-    rows = _outcomes(spark, data_dir).filter(F.col("p").isNotNull())
+    rows = _outcomes(spark, data_dir, ["p"]).filter(F.col("p").isNotNull())
     rows = rows.filter((F.col("impression_ms") >= start_ms) & (F.col("impression_ms") < end_ms))
     hour_ms = F.col("impression_ms") - F.pmod(F.col("impression_ms"), F.lit(3_600_000))
     hourly = rows.groupBy("p", hour_ms.alias("_hour_ms")).agg(F.count(F.lit(1)).alias("impressions"))
@@ -277,7 +277,7 @@ def shrunk_placement_view_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per placement: impressions, viewed and the view rate shrunk toward a fitted beta prior."""
     from adrates.operators.shrinkage import fit_beta_binomial, shrink_rates
 
-    outcomes_ = _outcomes(spark, data_dir).filter(F.col("p").isNotNull())
+    outcomes_ = _outcomes(spark, data_dir, ["p"]).filter(F.col("p").isNotNull())
     units = outcomes_.groupBy("p").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("viewed")).alias("k")
     )
@@ -319,7 +319,7 @@ def view_latency_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
     The server is the one that logged the impression.  A server whose views
     arrive late or whose clock is off stands out against the others.
     """
-    viewed = _outcomes(spark, data_dir).filter(F.col("viewed"))
+    viewed = _outcomes(spark, data_dir, []).filter(F.col("viewed"))
     rows = viewed.select(server_of("impression_log_file").alias("server"), "view_latency_ms")
     q = exact_quantiles(rows, ["server"], "view_latency_ms", (0.5, 0.9))
     return q.select(
