@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adrates.functions.parsing import utc_day_of_millis
 from adrates.operators.creatives import join_creatives
 from adrates.operators.outcomes import impression_outcomes
-from adrates.plans.impressions import timed_events
+from adrates.operators.reach import daily_reach, reach_in_ranges
+from adrates.plans.impressions import ANOMALY_WEEK_START, timed_events
 from adrates.plans.oracle_sql import CREATIVE_MATCH, day_of, with_base
-from adrates.sources import tables
+from adrates.sources import sinks, tables
+from adrates.workspace import run_folder
+
+CAMPAIGN = ("advertiser", "campaign")
+DAILY_REACH_SCHEMA = "advertiser string, campaign string, impressions bigint, cookies binary, event_day date"
+
+
+def _served(timed: DataFrame, creatives: DataFrame, columns: Sequence[str]) -> DataFrame:
+    served = impression_outcomes(timed, ("c", "uid")).filter(F.col("uid").isNotNull())
+    return join_creatives(served, creatives, "inner", columns)
 
 
 def _served_cookies(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
     """Impressions with a cookie and a known creative, with that creative's ``columns``."""
-    served = impression_outcomes(timed_events(spark, data_dir), ("c", "uid")).filter(F.col("uid").isNotNull())
-    return join_creatives(served, tables.creatives(spark, data_dir), "inner", columns)
+    return _served(timed_events(spark, data_dir), tables.creatives(spark, data_dir), columns)
 
 
 def campaign_reach_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +76,33 @@ def advertiser_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame
     return sized.filter(F.col("advertiser_a") != F.col("advertiser_b"))
 
 
+def run_store_daily_reach(timed: DataFrame, creatives: DataFrame, table_path: str) -> None:
+    """Store each campaign's impressions and cookie sketch for the days in ``timed``, replacing only those days.
+
+    ``timed`` are parsed events with ``event_ms``, all those of each day it
+    holds.  A daily run passes the events of the new day, and again those of
+    an older day that late lines have changed.  An impression belongs to the
+    day of its event time, which its resent copies share.
+    """
+    served = _served(timed, creatives, CAMPAIGN).withColumn("event_day", utc_day_of_millis("impression_ms"))
+    sinks.write_partitions(daily_reach(served, (*CAMPAIGN, "event_day"), "uid"), table_path, ["event_day"])
+
+
+def stored_reach(spark: SparkSession, table_path: str, ranges: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Impressions and estimated cookies of each campaign in each range of days, from the stored days alone."""
+    stored = spark.read.schema(DAILY_REACH_SCHEMA).parquet(table_path)
+    return reach_in_ranges(stored, CAMPAIGN, ranges).withColumnRenamed("estimate", "users_estimate")
+
+
+def campaign_reach_by_date_range(spark: SparkSession, data_dir: str, first: dt.date = ANOMALY_WEEK_START.date(),
+                                 days: int = 7) -> DataFrame:
+    """Reach of each campaign in every run of consecutive days within ``days`` days from ``first``."""
+    table = f"{run_folder(spark, 'daily_reach')}/campaigns"
+    run_store_daily_reach(timed_events(spark, data_dir), tables.creatives(spark, data_dir), table)
+    dates = [first + dt.timedelta(days=i) for i in range(days)]
+    return stored_reach(spark, table, [(a, b) for i, a in enumerate(dates) for b in dates[i:]])
+
+
 # -- reference SQL (DuckDB) -------------------------------------------------------
 
 _SERVED = f"""
@@ -96,3 +135,12 @@ GROUP BY ALL
 audience AS (SELECT DISTINCT advertiser, uid FROM served WHERE advertiser IS NOT NULL),
 sizes AS (SELECT advertiser, count(*) AS users FROM audience GROUP BY ALL)
 """)
+
+# The cookies are counted exactly here; the stored sketches estimate them.
+EXACT_REACH_BY_DATE_RANGE_SQL = with_base("""
+SELECT advertiser, campaign, a.d AS first_day, b.d AS last_day, count(*) AS impressions, count(DISTINCT uid) AS users
+FROM served JOIN week a ON a.d <= event_day JOIN week b ON b.d >= event_day
+GROUP BY ALL
+""", outcomes=True, ctes=_SERVED + f""",
+week AS (SELECT CAST(DATE '{ANOMALY_WEEK_START.date()}' + i AS DATE) AS d FROM (SELECT unnest(range(7))::INT AS i))
+""")
