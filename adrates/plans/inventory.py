@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrates.functions.agents import DEFAULT_RULES, matching_rule_labels, user_agent_label
-from adrates.functions.parsing import STATUSES, server_of
+from adrates.functions.parsing import STATUSES, server_of, strip_line_end
 from adrates.operators.cleaning import SENTINELS
+from adrates.operators.line_patterns import line_patterns
 from adrates.operators.parse import parse_log_lines, status_counts
 from adrates.operators.placements import parse_placement_lines, placement_rejects as reject_placements, placement_summary
 from adrates.operators.quarantine import log_line_rejects as reject_log_lines, reject_summary as summarise_rejects
@@ -20,6 +21,7 @@ from adrates.operators.topk import top_k
 from adrates.plans.common import complete_records, events, placements
 from adrates.plans.oracle_sql import LABEL_SQL, with_base
 from adrates.sources import tables
+from adrates.workspace import checkpoint_root
 
 RECORD_COLUMNS = ("log_file", "log_offset", "p", "userAgent", "eventCode")
 
@@ -100,6 +102,13 @@ def log_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_log_lines(parsed)
 
 
+def malformed_line_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined log lines summed up as at most a hundred text patterns, each with an example."""
+    checkpoint_root(spark)
+    text = log_line_rejects(spark, data_dir).select(strip_line_end("record").alias("text"))
+    return line_patterns(text.checkpoint(eager=True))
+
+
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject counts per stage and reason across the log and the placement file."""
     return summarise_rejects(log_line_rejects(spark, data_dir), placement_rejects(spark, data_dir))
