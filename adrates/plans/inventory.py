@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrates.functions.agents import DEFAULT_RULES, matching_rule_labels, user_agent_label
+from adrates.functions.agents import DEFAULT_RULES, OTHER_LABEL, matching_rule_labels, user_agent_label
 from adrates.functions.parsing import STATUSES, server_of, strip_line_end
 from adrates.operators.cleaning import SENTINELS
 from adrates.operators.line_patterns import line_patterns
@@ -18,6 +18,7 @@ from adrates.operators.parse import parse_log_lines, status_counts
 from adrates.operators.placements import parse_placement_lines, placement_rejects as reject_placements, placement_summary
 from adrates.operators.quarantine import log_line_rejects as reject_log_lines, reject_summary as summarise_rejects
 from adrates.operators.topk import top_k
+from adrates.operators.word_sets import closed_word_sets
 from adrates.plans.common import complete_records, events, placements
 from adrates.plans.oracle_sql import LABEL_SQL, with_base
 from adrates.sources import tables
@@ -77,6 +78,19 @@ def user_agent_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_agent_rule_candidates(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Word combinations that recur in agents no rule recognises, to write new labelling rules from.
+
+    ``labelled_records`` tells how many records that have a label today a rule on these words would also match.
+    """
+    words = F.regexp_extract_all("userAgent", F.lit(r"(?<![\p{L}\p{Nd}])\p{L}[\p{L}\p{Nd}]*+"), F.lit(0))
+    checkpoint_root(spark)
+    agents = user_agent_labels(spark, data_dir).select(
+        words.alias("words"), "records", (F.col("cleanUA") == OTHER_LABEL).alias("target")
+    ).checkpoint(eager=True)
+    return closed_word_sets(agents, min_share).withColumn("words", F.array_join("words", " "))
+
+
 def top_unclassified_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most frequent agents labelled ``Other``."""
     other = user_agent_labels(spark, data_dir).filter(F.col("cleanUA") == "Other")
