@@ -152,7 +152,7 @@ def placement_traffic_anomalies(
     stats = hourly.select(
         "p", "_hour_ms", "impressions",
         F.sum("impressions").over(per_p).alias("_total"),
-        F.sum(F.col("impressions") * F.col("impressions")).over(per_p).alias("_sq"),
+        F.sum(F.pow("impressions", F.lit(2.0))).over(per_p).alias("_sq"),
     ).filter(F.col("_total") >= min_impressions)
     mean = F.col("_total") / F.lit(float(hours))
     joined = stats.select(
