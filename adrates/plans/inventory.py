@@ -151,11 +151,10 @@ def event_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_user_agents(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Agents holding at least ``min_share`` of complete records, found in one sketch pass.
 
-    A frequent-items sketch is built by one aggregation (partial sketches merge
-    across tasks), and its counts are read for each candidate agent.  The
-    sketch's error is at most ``eps * n`` with ``eps = 0.0005``, well inside the
-    0.1% bound; agents whose estimate reaches ``(min_share - eps) * n`` are
-    kept and re-labelled exactly.
+    Tasks build frequent-items sketches that merge into one, so memory does
+    not grow with the number of agents.  The error of a count is well below a
+    quarter of ``min_share``: every agent at or above that share is found, and
+    none below half of it.
     """
     from adrates.operators.sketches import heavy_hitters
 
