@@ -8,6 +8,7 @@ import pytest
 
 from adrates.plans.forecast import seasonal_forecast
 from adrates.plans.landing import run_land_text_logs
+from adrates.sources.text_logs import read_text_logs
 
 FILES = {
     "plain": b"one\ntwo\n" * 40,
@@ -53,6 +54,14 @@ def test_lines_land_once_with_their_offsets(spark, tmp_path, split_bytes):
     assert {(r["log_file"], r["log_offset"]): r["log_line"] for r in rows} == expected
 
 
+def test_offsets_are_found_without_shuffling_the_text(spark, tmp_path):
+    _deliver(f"{tmp_path}/in", 1, FILES)
+    lines = read_text_logs(spark, f"{tmp_path}/in")
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    found = {(r["log_file"], r["offset"]): r["line"] for r in lines.collect()}
+    assert found == {(name, at): line for name, content in FILES.items() for at, line in _lines(content).items()}
+
+
 def test_small_categories_follow_the_common_day(spark):
     rows = [("big", h, 600 * (h + 1)) for h in range(24)] + [("small", 3, 6), (None, 5, 12)]
     found = seasonal_forecast(spark.createDataFrame(rows, "category string, hour_of_day int, impressions long"), days=6).collect()
